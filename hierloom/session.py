@@ -86,9 +86,6 @@ def local_session(app: str = "hierloom", cores: str = "*", shuffle_partitions: i
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         # Small local inputs: keep several tasks per stage instead of coalescing to one.
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
-        # Local disk only: skip the checksum side files of the local file system.
-        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
-        .config("spark.hadoop.fs.file.impl.disable.cache", "true")
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
