@@ -53,7 +53,7 @@ def children(tree: DataFrame, frontier_keys: DataFrame, key: str = "node_id",
     A semi join: a key repeated in the frontier does not repeat the child.
     """
     keys = frontier_keys.select(F.col(frontier_keys.columns[0]).alias(parent))
-    return keyed_rows(tree, key).join(keys, parent, "left_semi")
+    return keyed_rows(tree, key).join(keys, parent, "left_semi").select(*tree.columns)
 
 
 def key_depths(tree: DataFrame, key: str = "node_id", parent: str = "parent_id",
