@@ -33,3 +33,65 @@ def restate_hours(spark: SparkSession, landed: DataFrame, arrivals: DataFrame, n
     rebuilt = everything.join(F.broadcast(touched), schemas.PARTITION_COL, "left_semi")
     replace_partitions(stages.staged_facts(rebuilt, nodes), staged_dir)
     return touched
+
+
+def occurrence_changes(old_occurrences: DataFrame, new_occurrences: DataFrame) -> DataFrame:
+    """Node keys whose staged attachments differ between two walks: ``node_id``.
+
+    A key changes when its multiset of (label, depth) occurrences differs, so its facts
+    would be staged with other labels, depths or multiplicities.
+    """
+    cols = ["node_id", "location", "depth"]
+    old = old_occurrences.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_old"))
+    new = new_occurrences.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_new"))
+    cond = [old[c].eqNullSafe(new[c]) for c in cols]
+    both = old.join(new, cond, "full").select(
+        F.coalesce(old["node_id"], new["node_id"]).alias("node_id"),
+        F.coalesce(F.col("n_old"), F.lit(0)).alias("n_old"),
+        F.coalesce(F.col("n_new"), F.lit(0)).alias("n_new"),
+    )
+    return both.filter(F.col("n_old") != F.col("n_new")).select("node_id").distinct()
+
+
+def restate_tree_change(spark: SparkSession, facts: DataFrame, old_nodes: DataFrame, new_nodes: DataFrame,
+                        staged_dir: str) -> DataFrame:
+    """After a new tree snapshot, rebuild every staged hour whose facts change attachment.
+
+    Both snapshots are walked; keys whose occurrences change are found, the hours
+    holding facts of those keys are rebuilt from ``facts`` (validated rows) against the
+    new snapshot and replaced by partition. Returns, per rebuilt hour, the staged rows
+    before and after: ``partition_time, changed_keys, rows_before, rows_after``.
+    """
+    from hierloom.operators import joins, tree
+
+    got = stage_frames(spark, "tree-change", old=tree.levels(old_nodes), new=tree.levels(new_nodes))
+    empty = "node_id bigint, parent_id bigint, location string, depth int"
+    old_occ = got["old"] if got["old"] is not None else spark.createDataFrame([], empty)
+    new_occ = got["new"] if got["new"] is not None else spark.createDataFrame([], empty)
+    changed = stage_frames(spark, "tree-change", keys=occurrence_changes(old_occ, new_occ))["keys"]
+    if changed is None:
+        return spark.createDataFrame(
+            [], f"{schemas.PARTITION_COL} timestamp, changed_keys bigint, rows_before bigint, rows_after bigint"
+        )
+    keys = changed.select(F.col("node_id").alias("node_key"))
+    hit = joins.sized_join(facts, keys, "node_key", "left_semi")
+    hours = stage_frames(spark, "tree-change", hours=hit.groupBy(schemas.PARTITION_COL).agg(
+        F.count_distinct("node_key").alias("changed_keys")))["hours"]
+    if hours is None:
+        return spark.createDataFrame(
+            [], f"{schemas.PARTITION_COL} timestamp, changed_keys bigint, rows_before bigint, rows_after bigint"
+        )
+    # One row per hour of the window at most: a bounded side, broadcast.
+    in_hours = facts.join(F.broadcast(hours.select(schemas.PARTITION_COL)), schemas.PARTITION_COL, "left_semi")
+    rebuilt = joins.attach_nodes(in_hours, new_occ).select(*schemas.STAGED_COLUMNS)
+    replace_partitions(rebuilt, staged_dir)
+    before = joins.attach_nodes(in_hours, old_occ).groupBy(schemas.PARTITION_COL).agg(F.count(F.lit(1)).alias("rows_before"))
+    after = stages.read_staged(spark, staged_dir).join(
+        F.broadcast(hours.select(schemas.PARTITION_COL)), schemas.PARTITION_COL, "left_semi"
+    ).groupBy(schemas.PARTITION_COL).agg(F.count(F.lit(1)).alias("rows_after"))
+    return hours.join(before, schemas.PARTITION_COL, "left").join(after, schemas.PARTITION_COL, "left").select(
+        schemas.PARTITION_COL,
+        F.col("changed_keys").cast("bigint"),
+        F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
+        F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after"),
+    )
