@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 
+from conftest import rows_of_spark
 from pyspark.sql import functions as F
 
 from hierloom.functions.labels import normalise_label
@@ -14,7 +14,7 @@ from hierloom.sources import read_fact_lines
 
 
 def bag(df):
-    return Counter(tuple(r) for r in df.collect())
+    return rows_of_spark(df)
 
 
 def test_dynamic_overwrite_replaces_only_present_hours(spark, small_dir):

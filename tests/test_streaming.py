@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pytest
+from conftest import rows_of_spark
 from pyspark.sql import functions as F
 
 from hierloom.plans import pipeline, reports
@@ -22,7 +21,7 @@ def landing(spark, small_dir, tmp_path_factory):
 
 
 def bag(df):
-    return Counter(tuple(r) for r in df.collect())
+    return rows_of_spark(df)
 
 
 def test_validate_in_batches_equals_batch_job(spark, small_dir, landing, tmp_path):
@@ -40,14 +39,15 @@ def test_hourly_totals_in_batches(spark, small_dir, landing, tmp_path):
 
 
 def test_landing_dedup_remembers_keys(spark, small_dir, landing, tmp_path):
+    own = str(tmp_path / "landing")
+    spark.read.parquet(landing).write.parquet(own)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    first = jobs.stream_landing_dedup(spark, landing, out, ckpt, files_per_batch=2)
+    first = jobs.stream_landing_dedup(spark, own, out, ckpt, files_per_batch=2)
     lines = read_fact_lines(spark, small_dir)
     assert first.count() == lines.select("source_file", "line_no").distinct().count()
-    # The same files landing again under a new folder name pass nothing new.
-    again_dir = str(tmp_path / "again")
-    spark.read.parquet(landing).write.parquet(again_dir)
-    jobs.stream_landing_dedup(spark, f"{tmp_path}/again", out, ckpt)
+    # The same lines land again as new files in the landing folder: nothing new passes.
+    spark.read.parquet(landing).write.mode("append").parquet(own)
+    jobs.stream_landing_dedup(spark, own, out, ckpt)
     assert spark.read.parquet(out).count() == first.count()
 
 
