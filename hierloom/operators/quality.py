@@ -19,21 +19,48 @@ def _as_of_col(as_of) -> Column:
     return as_of if isinstance(as_of, Column) else ts_lit(as_of)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread raw lines over the cluster when the scan gives too few tasks.
+
+    A landed table split into many files or row groups already scans in parallel and
+    is left alone (no shuffle); a table in a handful of large row groups would parse
+    in a handful of tasks, so it is redistributed round-robin first.
+    """
+    spark = lines.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if lines.isStreaming or lines.rdd.getNumPartitions() * 2 >= target:
+        return lines
+    return lines.repartition(target)
+
+
+def _with_parse(lines: DataFrame, line_col: str, as_of=None) -> DataFrame:
+    """Lines plus their parsed fields, each computed once per line.
+
+    The parse is produced by a one-row generator, so filters on its output stay above
+    it instead of being pushed down with the whole parse copied into the condition.
+    """
+    p = parsing.parsed_line(F.col(line_col))
+    fields = [
+        F.col("n_fields"), F.col("key_text"), F.col("amount_text"), F.col("time_text"),
+        F.col("node_key"), F.col("notional"), F.col("event_time"),
+    ]
+    parsed = spread(lines).select(*[F.col(c) for c in lines.columns], F.inline(F.array(p)))
+    if as_of is None:
+        return parsed
+    st = F.struct(*fields)
+    return parsed.withColumn("outcome", parsing.outcome(F.col(line_col), st, _as_of_col(as_of)))
+
+
+_PARSE_COLUMNS = ["n_fields", "key_text", "amount_text", "time_text"]
+
+
 def classify_lines(lines: DataFrame, as_of=schemas.AS_OF, line_col: str = "line") -> DataFrame:
     """Add the typed fields and the first failing rule of every raw line.
 
     Adds ``node_key, notional, event_time`` (NULL where a field is empty or bad) and
     ``outcome``: ``blank``, ``malformed``, ``null_required``, ``future`` or ``passed``.
     """
-    p = parsing.parsed_line(F.col(line_col))
-    with_parse = lines.withColumn("_p", p)
-    return with_parse.select(
-        *[F.col(c) for c in lines.columns],
-        F.col("_p.node_key").alias("node_key"),
-        F.col("_p.notional").alias("notional"),
-        F.col("_p.event_time").alias("event_time"),
-        parsing.outcome(F.col(line_col), F.col("_p"), _as_of_col(as_of)).alias("outcome"),
-    )
+    return _with_parse(lines, line_col, as_of).drop(*_PARSE_COLUMNS)
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
@@ -43,11 +70,10 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     stay (later rules handle them). ``keep`` names input columns to carry along.
     """
     keep = keep or []
-    p = parsing.parsed_line(F.col(line_col))
-    return (
-        lines.withColumn("_p", p)
-        .filter(~parsing.is_blank(F.col(line_col)) & ~parsing.is_malformed(F.col("_p")))
-        .select(*keep, "_p.node_key", "_p.notional", "_p.event_time")
+    parsed = _with_parse(lines.select(*keep, line_col) if line_col not in keep else lines.select(*keep), line_col)
+    st = F.struct(*[F.col(c) for c in _PARSE_COLUMNS + ["node_key", "notional", "event_time"]])
+    return parsed.filter(~parsing.is_blank(F.col(line_col)) & ~parsing.is_malformed(st)).select(
+        *keep, "node_key", "notional", "event_time"
     )
 
 
