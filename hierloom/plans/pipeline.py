@@ -244,7 +244,8 @@ def late_data_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     write_partitioned(stages.staged_facts(stages.validated_facts(history), nodes), staged_dir)
     touched = restate_hours(spark, history, arrivals, nodes, staged_dir)
     staged = stages.read_staged(spark, staged_dir)
-    return staged.join(F.broadcast(touched), schemas.PARTITION_COL, "left_semi")
+    # One row per touched hour at most: a bounded side, broadcast.
+    return staged.join(F.broadcast(touched), schemas.PARTITION_COL, "left_semi").select(*schemas.STAGED_COLUMNS)
 
 
 def previous_day_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ rules are its own; lines are split and typed by hand exactly as the validate sta
 does.
 """
 
-# Parsing, rules and window of the validate stage, as common table expressions.
-_VALIDATE_CTES = r"""
+# Parsing, rules and window of the validate stage, as common table expressions over {source}.
+_VALIDATE_TEMPLATE = r"""
 parsed AS (
-  SELECT source_file, line_no, loaded_at, line, string_split(line, ',') AS f FROM fact_lines
+  SELECT source_file, line_no, loaded_at, line, string_split(line, ',') AS f FROM {source}
 ),
 fields AS (
   SELECT source_file, line_no, loaded_at, line, len(f) AS n_fields,
@@ -50,6 +50,13 @@ passing AS (
 validated AS (SELECT node_key, notional, event_time, partition_time FROM passing)
 """
 
+
+def _validate_ctes(source: str = "fact_lines") -> str:
+    return _VALIDATE_TEMPLATE.replace("{source}", source)
+
+
+_VALIDATE_CTES = _validate_ctes()
+
 # Breadth-first levels of the forest: distinct (key, depth) pairs, then every reached row.
 _LEVELS_CTES = r"""
 key_depths(node_id, depth) AS (
@@ -243,3 +250,166 @@ SELECT request_id,
   CAST(CASE WHEN d_from IS NOT NULL AND d_to IS NOT NULL AND d_from <= d_to THEN (d_to - d_from) * 24 + 1 ELSE 0 END AS INTEGER) AS hours,
   duplicated
 FROM dates"""
+
+
+# The requests as CTE ``windows`` (one row per request id with status and bounds).
+_REQUEST_CTES = """
+per_id AS (
+  SELECT request_id, any_value(from_date) AS from_date, any_value(to_date) AS to_date, count(*) > 1 AS duplicated
+  FROM retrieval_requests GROUP BY request_id
+),
+dates AS (
+  SELECT request_id, duplicated,
+    CASE WHEN regexp_full_match(trim(from_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(trim(from_date) AS DATE) END AS d_from,
+    CASE WHEN regexp_full_match(trim(to_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(trim(to_date) AS DATE) END AS d_to
+  FROM per_id
+),
+windows AS (
+  SELECT request_id, CAST(d_from AS TIMESTAMP) AS window_start, CAST(d_to AS TIMESTAMP) AS window_end
+  FROM dates WHERE d_from IS NOT NULL AND d_to IS NOT NULL AND d_from <= d_to
+)
+"""
+
+REQUEST_EXPORT_ROWS = f"""WITH RECURSIVE {_VALIDATE_CTES}, {_LEVELS_CTES}, {_REQUEST_CTES}
+SELECT w.request_id, s.node_key, s.notional, s.event_time, s.location, s.partition_time
+FROM staged s JOIN windows w ON s.partition_time BETWEEN w.window_start AND w.window_end"""
+
+REQUEST_EXPORT_COUNTS = f"""WITH RECURSIVE {_VALIDATE_CTES}, {_LEVELS_CTES}, {_REQUEST_CTES},
+rows AS (
+  SELECT w.request_id, s.* FROM staged s JOIN windows w ON s.partition_time BETWEEN w.window_start AND w.window_end
+)
+SELECT w.request_id, count(r.request_id) AS rows, count(DISTINCT r.partition_time) AS hours,
+       count(DISTINCT r.node_key) AS node_keys,
+       coalesce(sum(CASE WHEN NOT isnan(r.notional) THEN r.notional::DOUBLE END), 0) AS notional_sum
+FROM windows w LEFT JOIN rows r USING (request_id) GROUP BY w.request_id"""
+
+_LANDED_BY_T1_RUN = "(SELECT * FROM fact_lines WHERE loaded_at <= TIMESTAMPTZ '2024-01-08 10:00:00+00')"
+
+PREVIOUS_DAY_STAGED = f"""WITH RECURSIVE {_validate_ctes(_LANDED_BY_T1_RUN)}, {_LEVELS_CTES}
+SELECT * FROM staged
+WHERE partition_time >= TIMESTAMP '2024-01-07 00:00:00' AND partition_time < TIMESTAMP '2024-01-08 00:00:00'"""
+
+_LANDED_BEFORE_SECOND_END = "(SELECT * FROM fact_lines WHERE loaded_at < TIMESTAMPTZ '2024-01-11 00:00:00+00')"
+_FIRST_LOAD = "(SELECT * FROM fact_lines WHERE loaded_at < TIMESTAMPTZ '2024-01-10 00:00:00+00')"
+_SECOND_LOAD = ("(SELECT * FROM fact_lines WHERE loaded_at >= TIMESTAMPTZ '2024-01-10 00:00:00+00' "
+                "AND loaded_at < TIMESTAMPTZ '2024-01-11 00:00:00+00')")
+
+LATE_RESTATED_HOURS = f"""WITH RECURSIVE {_validate_ctes(_LANDED_BEFORE_SECOND_END)}, {_LEVELS_CTES}
+SELECT * FROM staged WHERE partition_time IN (
+  SELECT partition_time FROM passing
+  WHERE loaded_at >= TIMESTAMPTZ '2024-01-10 00:00:00+00' AND loaded_at < TIMESTAMPTZ '2024-01-11 00:00:00+00')"""
+
+TWO_LOADS_REPLACED_BY_HOUR = f"""
+WITH first_load AS (WITH {_validate_ctes(_FIRST_LOAD)} SELECT * FROM validated),
+     second_load AS (WITH {_validate_ctes(_SECOND_LOAD)} SELECT * FROM validated)
+SELECT * FROM first_load WHERE partition_time NOT IN (SELECT partition_time FROM second_load)
+UNION ALL SELECT * FROM second_load"""
+
+# Root-to-node chains of rows; identical rows give separate chains.
+_CHAIN_CTES = """
+chains(node_id, depth, root_id, path_ids, path) AS (
+  SELECT node_id, 0, node_id, [node_id], coalesce(location, '') FROM location_nodes
+  WHERE node_id IS NOT NULL AND parent_id IS NULL
+  UNION ALL
+  SELECT n.node_id, c.depth + 1, c.root_id, list_append(c.path_ids, n.node_id), c.path || '/' || coalesce(n.location, '')
+  FROM location_nodes n JOIN chains c ON n.parent_id = c.node_id
+  WHERE n.node_id IS NOT NULL AND c.depth < 1000
+),
+key_roots AS (SELECT DISTINCT node_id, root_id FROM chains),
+pairs AS (
+  SELECT DISTINCT c.path_ids[i] AS node_id, c.node_id AS desc_id, c.depth + 1 - i AS distance
+  FROM chains c, range(1, c.depth + 2) AS t(i)
+)
+"""
+
+ANCESTOR_PATHS = f"WITH RECURSIVE {_CHAIN_CTES} SELECT node_id, CAST(depth AS INTEGER) AS depth, root_id, path_ids, path FROM chains"
+
+SUBTREE_SIZES = f"""WITH RECURSIVE {_CHAIN_CTES}
+SELECT node_id, count(DISTINCT desc_id) FILTER (WHERE distance > 0) AS descendants,
+       CAST(max(distance) AS INTEGER) AS height
+FROM pairs GROUP BY node_id"""
+
+SUBTREE_NOTIONAL = f"""WITH RECURSIVE {_VALIDATE_CTES}, {_CHAIN_CTES},
+per_key AS (SELECT node_key, count(*) AS facts,
+                   sum(CASE WHEN NOT isnan(notional) THEN notional::DOUBLE END) AS notional_sum
+            FROM validated GROUP BY node_key),
+links AS (SELECT DISTINCT node_id, desc_id FROM pairs)
+SELECT l.node_id, coalesce(sum(p.facts), 0) AS facts, coalesce(sum(p.notional_sum), 0) AS notional_sum
+FROM links l LEFT JOIN per_key p ON p.node_key = l.desc_id GROUP BY l.node_id"""
+
+DAILY_NOTIONAL_BY_ROOT = f"""WITH RECURSIVE {_VALIDATE_CTES}, {_CHAIN_CTES}
+SELECT CAST(v.partition_time AS DATE) AS event_date, k.root_id, count(*) AS facts,
+       coalesce(sum(CASE WHEN NOT isnan(v.notional) THEN v.notional::DOUBLE END), 0) AS notional_sum
+FROM validated v JOIN key_roots k ON v.node_key = k.node_id GROUP BY 1, 2"""
+
+ROOT_HOUR_OVER_HOUR = f"""WITH RECURSIVE {_VALIDATE_CTES}, {_CHAIN_CTES},
+hourly AS (
+  SELECT k.root_id, v.partition_time,
+         coalesce(sum(CASE WHEN NOT isnan(v.notional) THEN v.notional::DOUBLE END), 0) AS notional_sum
+  FROM validated v JOIN key_roots k ON v.node_key = k.node_id GROUP BY 1, 2
+)
+SELECT h.root_id, h.partition_time, h.notional_sum, coalesce(p.notional_sum, 0) AS previous_sum,
+       h.notional_sum - coalesce(p.notional_sum, 0) AS change
+FROM hourly h LEFT JOIN hourly p ON p.root_id = h.root_id AND p.partition_time = h.partition_time - INTERVAL 1 HOUR"""
+
+FACTS_WITH_ANCESTRY = f"""WITH RECURSIVE {_VALIDATE_CTES}, {_CHAIN_CTES}
+SELECT v.node_key, v.notional, v.event_time, v.partition_time, CAST(c.depth AS INTEGER) AS depth, c.root_id, c.path
+FROM validated v JOIN chains c ON v.node_key = c.node_id
+WHERE v.partition_time BETWEEN TIMESTAMP '2024-01-07 00:00:00' AND TIMESTAMP '2024-01-08 00:00:00'"""
+
+SHORTEST_CYCLES = """WITH RECURSIVE
+edges AS (SELECT DISTINCT node_id, parent_id FROM location_nodes WHERE node_id IS NOT NULL AND parent_id IS NOT NULL),
+walk(start_id, cur, steps) AS (
+  SELECT node_id, parent_id, 1 FROM edges
+  UNION
+  SELECT w.start_id, e.parent_id, w.steps + 1 FROM walk w JOIN edges e ON e.node_id = w.cur
+  WHERE w.cur <> w.start_id AND w.steps < (SELECT count(*) FROM edges)
+)
+SELECT start_id AS node_id, CAST(min(steps) AS INTEGER) AS cycle_length FROM walk WHERE cur = start_id GROUP BY start_id"""
+
+NOTIONAL_OUTLIERS = f"""WITH {_VALIDATE_CTES},
+usable AS (SELECT node_key, event_time, notional, notional::DOUBLE AS x FROM validated
+           WHERE notional IS NOT NULL AND NOT isnan(notional)),
+med AS (SELECT node_key, median(x) AS median FROM usable GROUP BY node_key HAVING count(*) >= 20),
+mad AS (SELECT u.node_key, any_value(m.median) AS median, median(abs(u.x - m.median)) AS mad
+        FROM usable u JOIN med m USING (node_key) GROUP BY u.node_key)
+SELECT u.node_key, u.event_time, u.notional, m.median, m.mad
+FROM usable u JOIN mad m USING (node_key) WHERE m.mad > 0 AND abs(u.x - m.median) > 10 * m.mad"""
+
+HEAVY_HITTERS = f"""WITH {_VALIDATE_CTES}
+SELECT node_key, count(*) AS est_count FROM validated GROUP BY node_key
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM validated)"""
+
+LATE_LINE_ALERTS = f"""WITH {_VALIDATE_CTES}
+SELECT source_file, line_no, node_key, event_time, loaded_at,
+       (epoch_us(loaded_at) - epoch_us(event_time)) / 3600000000.0 AS lag_hours
+FROM passing WHERE epoch_us(loaded_at) - epoch_us(event_time) > 48 * 3600000000"""
+
+HOURLY_TOTALS = f"""WITH {_VALIDATE_CTES}
+SELECT partition_time, count(*) AS facts,
+       coalesce(sum(CASE WHEN NOT isnan(notional) THEN notional::DOUBLE END), 0) AS notional_sum
+FROM validated GROUP BY partition_time"""
+
+OUTCOMES_BY_LOAD_HOUR = f"""WITH {_VALIDATE_CTES}
+SELECT to_timestamp(floor(epoch(loaded_at) / 3600) * 3600)::TIMESTAMPTZ AS load_hour, count(*) AS lines,
+       count(*) FILTER (WHERE outcome = 'blank') AS blank,
+       count(*) FILTER (WHERE outcome = 'passed') AS passed,
+       count(*) FILTER (WHERE outcome = 'malformed') AS malformed,
+       count(*) FILTER (WHERE outcome = 'null_required') AS null_required,
+       count(*) FILTER (WHERE outcome = 'future') AS future
+FROM classified GROUP BY 1"""
+
+DISTINCT_LANDED_LINES = """SELECT source_file, line_no, any_value(loaded_at) AS loaded_at, any_value(line) AS line
+FROM fact_lines GROUP BY source_file, line_no"""
+
+FILE_ARRIVALS_BY_LOAD_HOUR = """SELECT to_timestamp(floor(epoch(loaded_at) / 3600) * 3600)::TIMESTAMPTZ AS load_hour,
+       count(DISTINCT source_file) AS files,
+       count(DISTINCT source_file) FILTER (WHERE source_file LIKE '%\\_resend.csv' ESCAPE '\\') AS resent_files,
+       count(*) AS lines
+FROM fact_lines GROUP BY 1"""
+
+REBUILDS_BY_HOUR = f"""WITH {_VALIDATE_CTES}
+SELECT partition_time, count(DISTINCT floor(epoch(loaded_at) / 3600)) AS loads,
+       min(loaded_at) AS first_load, max(loaded_at) AS last_load,
+       count(DISTINCT floor(epoch(loaded_at) / 3600)) - 1 AS rebuilds
+FROM passing GROUP BY partition_time"""

@@ -37,12 +37,6 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.validated_facts(read_fact_lines(spark, data_dir))
 
 
-def _occurrences(nodes: DataFrame) -> DataFrame:
-    """Reached (row, depth) occurrences, written once so later joins start from files."""
-    return stage_frames(nodes.sparkSession, "levels", occ=tree.levels(nodes))["occ"] \
-        or nodes.sparkSession.createDataFrame([], "node_id bigint, parent_id bigint, location string, depth int")
-
-
 def _chains(nodes: DataFrame) -> DataFrame:
     return tree.ancestor_chains(nodes)
 

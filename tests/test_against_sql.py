@@ -7,6 +7,7 @@ from conftest import assert_same_rows, duck
 
 from hierloom.plans import pipeline, reports, treereports
 from hierloom.plans import reference_sql as sql
+from hierloom.streaming import catalog as streams
 
 CASES = [
     (pipeline.validate_facts, sql.VALIDATED_FACTS),
@@ -39,6 +40,29 @@ CASES = [
     (treereports.mixed_depth_hours, sql.MIXED_DEPTH_HOURS),
     (treereports.tree_depth_profile, sql.DEPTH_PROFILE),
     (treereports.tree_audit, sql.TREE_PROBLEMS),
+    (pipeline.end_to_end_refresh, sql.REQUEST_EXPORT_ROWS),
+    (pipeline.request_export_counts, sql.REQUEST_EXPORT_COUNTS),
+    (pipeline.previous_day_join, sql.PREVIOUS_DAY_STAGED),
+    (pipeline.late_data_restate, sql.LATE_RESTATED_HOURS),
+    (pipeline.dynamic_partition_overwrite, sql.TWO_LOADS_REPLACED_BY_HOUR),
+    (treereports.node_ancestor_paths, sql.ANCESTOR_PATHS),
+    (treereports.subtree_sizes, sql.SUBTREE_SIZES),
+    (treereports.subtree_notional_rollup, sql.SUBTREE_NOTIONAL),
+    (treereports.daily_notional_by_root, sql.DAILY_NOTIONAL_BY_ROOT),
+    (treereports.root_hour_over_hour, sql.ROOT_HOUR_OVER_HOUR),
+    (treereports.export_with_ancestry, sql.FACTS_WITH_ANCESTRY),
+    (treereports.cycle_members, sql.SHORTEST_CYCLES),
+    (reports.notional_outliers, sql.NOTIONAL_OUTLIERS),
+    (reports.heavy_hitter_nodes, sql.HEAVY_HITTERS),
+    (streams.stream_late_line_alerts, sql.LATE_LINE_ALERTS),
+    (streams.stream_hourly_totals, sql.HOURLY_TOTALS),
+    (streams.stream_reject_counts, sql.OUTCOMES_BY_LOAD_HOUR),
+    (streams.stream_landing_dedup, sql.DISTINCT_LANDED_LINES),
+    (streams.stream_file_arrivals, sql.FILE_ARRIVALS_BY_LOAD_HOUR),
+    (streams.stream_restate_queue, sql.REBUILDS_BY_HOUR),
+    (streams.stream_validate_facts, sql.VALIDATED_FACTS),
+    (streams.stream_enrich_facts, sql.STAGED_FACTS),
+    (streams.hourly_incremental_refresh, sql.STAGED_FACTS),
 ]
 
 
