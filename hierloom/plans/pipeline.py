@@ -151,6 +151,8 @@ def request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export_requests(spark: SparkSession, staged_dir: str, served: list, export_root: str) -> None:
+    """Export each served request to ``<export_root>/<save_location>`` (a relative folder)."""
+
     def one(r):
         rows = stages.read_staged(spark, staged_dir).filter(
             (F.col(schemas.PARTITION_COL) >= F.lit(r["window_start"]))
@@ -177,15 +179,22 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_requests(spark, data_dir)
     served = req.served_requests(requests)
     # The request table is a small control table; its rows drive one export job each.
-    _export_requests(spark, staged_dir, served.collect(), f"{root}/exports")
+    _export_requests(spark, staged_dir, served.collect(), root)
     paired = req.select_for_requests(stages.read_staged(spark, staged_dir), served)
     return paired.select("request_id", *stages.EXPORT_COLUMNS)
 
 
+def request_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows each served request exports, without writing any zone or export."""
+    requests = read_requests(spark, data_dir)
+    paired = req.select_for_requests(_staged(spark, data_dir), req.served_requests(requests))
+    return paired.select("request_id", *stages.EXPORT_COLUMNS)
+
+
 def request_export_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per served request: exported rows, hour folders, node keys and notional sum."""
     apply_job_conf(spark)
-    rows = end_to_end_refresh(spark, data_dir)
+    rows = request_export_rows(spark, data_dir)
     ok = req.request_windows(read_requests(spark, data_dir)).filter(F.col("status") == req.OK).select("request_id")
     counts = rows.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("rows"),

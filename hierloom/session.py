@@ -20,6 +20,9 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Small hourly batches still get several writer tasks; large inputs are sized by
+    # total size over parallelism and never reach this floor.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 #: Session property naming the root folder for output zones of the catalogue jobs.
@@ -84,8 +87,6 @@ def local_session(app: str = "hierloom", cores: str = "*", shuffle_partitions: i
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("HIERLOOM_DRIVER_MEMORY", "8g"))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # Small local inputs: keep several tasks per stage instead of coalescing to one.
-        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
     )
     for key, value in JOB_CONF.items():
         builder = builder.config(key, value)
