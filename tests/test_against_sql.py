@@ -6,7 +6,7 @@ import pytest
 from conftest import assert_same_rows, duck
 
 from hierloom.plans import pipeline, reports, treereports
-from hierloom.plans import reference_sql as sql
+from hierloom.plans import sql_statements as sql
 from hierloom.streaming import catalog as streams
 
 CASES = [
