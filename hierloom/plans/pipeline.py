@@ -59,6 +59,15 @@ def reject_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.outcome_counts(quality.classify_lines(lines), ["source_file"])
 
 
+def reject_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC landing day: lines, blank, passed and rejected lines per reason (the feeds' quality trend)."""
+    from hierloom.functions.timecols import utc_date
+
+    lines, _ = _inputs(spark, data_dir)
+    classified = quality.classify_lines(lines).withColumn("load_day", utc_date(F.col("loaded_at")))
+    return quality.outcome_counts(classified, ["load_day"])
+
+
 def validate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate stage: write the hour-partitioned validated facts; return them read back."""
     lines, _ = _inputs(spark, data_dir)

@@ -99,6 +99,15 @@ SELECT source_file, count(*) AS lines,
        count(*) FILTER (WHERE outcome = 'future') AS future
 FROM classified GROUP BY source_file"""
 
+OUTCOME_COUNTS_BY_LOAD_DAY = f"""WITH {_VALIDATE_CTES}
+SELECT CAST(loaded_at AS DATE) AS load_day, count(*) AS lines,
+       count(*) FILTER (WHERE outcome = 'blank') AS blank,
+       count(*) FILTER (WHERE outcome = 'passed') AS passed,
+       count(*) FILTER (WHERE outcome = 'malformed') AS malformed,
+       count(*) FILTER (WHERE outcome = 'null_required') AS null_required,
+       count(*) FILTER (WHERE outcome = 'future') AS future
+FROM classified GROUP BY 1"""
+
 TREE_SNAPSHOT = "SELECT node_id, parent_id, location FROM location_nodes WHERE node_id IS NOT NULL"
 
 TREE_ROOTS = "SELECT node_id, location FROM location_nodes WHERE node_id IS NOT NULL AND parent_id IS NULL"

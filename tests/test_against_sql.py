@@ -14,6 +14,7 @@ CASES = [
     (pipeline.parse_fact_lines, sql.PARSED_FACT_LINES),
     (pipeline.reject_report, sql.REJECTED_LINES),
     (pipeline.reject_counts_by_file, sql.OUTCOME_COUNTS_BY_FILE),
+    (pipeline.reject_counts_by_day, sql.OUTCOME_COUNTS_BY_LOAD_DAY),
     (pipeline.validate_tree, sql.TREE_SNAPSHOT),
     (pipeline.tree_roots, sql.TREE_ROOTS),
     (pipeline.tree_children, sql.ROOT_CHILDREN),
