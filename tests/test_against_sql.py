@@ -74,7 +74,8 @@ def test_small_tables(spark, small_dir, job, statement):
 
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "validate_facts", "reject_report", "tree_levels", "enrich_facts", "tree_audit", "request_windows",
-    "dedup_accepted_facts", "unmatched_facts",
+    "dedup_accepted_facts", "unmatched_facts", "node_ancestor_paths", "subtree_sizes", "cycle_members",
+    "tree_depth_profile", "reject_counts_by_day", "staged_rows_by_depth",
 }]
 
 
