@@ -76,6 +76,7 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "validate_facts", "reject_report", "tree_levels", "enrich_facts", "tree_audit", "request_windows",
     "dedup_accepted_facts", "unmatched_facts", "node_ancestor_paths", "subtree_sizes", "cycle_members",
     "tree_depth_profile", "reject_counts_by_day", "staged_rows_by_depth",
+    "stream_landing_dedup", "stream_file_arrivals", "reject_counts_by_file", "hourly_notional_by_location",
 }]
 
 
