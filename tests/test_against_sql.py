@@ -77,6 +77,8 @@ ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "dedup_accepted_facts", "unmatched_facts", "node_ancestor_paths", "subtree_sizes", "cycle_members",
     "tree_depth_profile", "reject_counts_by_day", "staged_rows_by_depth",
     "stream_landing_dedup", "stream_file_arrivals", "reject_counts_by_file", "hourly_notional_by_location",
+    "daily_notional_by_root", "root_hour_over_hour", "subtree_notional_rollup", "export_with_ancestry",
+    "notional_outliers", "heavy_hitter_nodes", "late_data_restate", "previous_day_join",
 }]
 
 
