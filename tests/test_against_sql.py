@@ -72,14 +72,9 @@ def test_small_tables(spark, small_dir, job, statement):
     assert_same_rows(job(spark, small_dir), duck(small_dir), statement)
 
 
-ODD_CASES = [c for c in CASES if c[0].__name__ in {
-    "validate_facts", "reject_report", "tree_levels", "enrich_facts", "tree_audit", "request_windows",
-    "dedup_accepted_facts", "unmatched_facts", "node_ancestor_paths", "subtree_sizes", "cycle_members",
-    "tree_depth_profile", "reject_counts_by_day", "staged_rows_by_depth",
-    "stream_landing_dedup", "stream_file_arrivals", "reject_counts_by_file", "hourly_notional_by_location",
-    "daily_notional_by_root", "root_hour_over_hour", "subtree_notional_rollup", "export_with_ancestry",
-    "notional_outliers", "heavy_hitter_nodes", "late_data_restate", "previous_day_join",
-}]
+# Every case but the ones that write many hour folders per run (covered on the small tables).
+SLOW_WRITERS = {"end_to_end_refresh", "stream_validate_facts", "stream_enrich_facts", "hourly_incremental_refresh"}
+ODD_CASES = [c for c in CASES if c[0].__name__ not in SLOW_WRITERS]
 
 
 @pytest.mark.parametrize("job,statement", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
