@@ -30,7 +30,7 @@ from hierloom.llm.staging import free_name, limit_batches, read_table, staged
 SPREAD = 64
 
 #: Words whose tokens each Python worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 #: How a text is cut before merging: contractions, words, numbers, signs and white space.
 PRETOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -17,7 +17,7 @@ BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xC2B2AE3D27D4EB4F
 
 #: Bytes of text handled at once; bounds the memory of the prefix sums.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _IS_GAP = np.zeros(256, bool)
 _IS_GAP[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
