@@ -80,7 +80,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 10, id_col: str = "d
     gone = staged(gone.groupBy("_line_id", "_line_text").agg(F.collect_set("at").alias("_line_gone")), "line-gone")
 
     split = whole.withColumn("_line_all", F.split(text_col, "\n"))
-    marked = split.join(gone, (F.col(id_col) == F.col("_line_id")) & (F.col("_line_key") == F.col("_line_text")), "left")
+    # Always a merge join, so that the plan for a small input is the one for a large input.
+    marked = split.join(gone.hint("merge"), (F.col(id_col) == F.col("_line_id")) & (F.col("_line_key") == F.col("_line_text")), "left")
     left = F.array_except(F.sequence(F.lit(0), F.size("_line_all") - 1), "_line_gone")
     text = F.when(F.col("_line_gone").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(left, lambda i: F.col("_line_all")[i]), "\n"))
     return marked.select(*(text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
