@@ -1,12 +1,9 @@
-"""Small made-up corpora for the tests of the corpus operators."""
+"""A small corpus made up for the tests of the corpus operators."""
 
 import random
 
-import pytest
 
-
-@pytest.fixture(scope="session")
-def corpus():
+def made_up_corpus():
     """Rows (doc_id, text): prose with copies, near copies, shared passages and odd texts, all made up."""
     rng = random.Random(5)
     word = lambda: "".join(rng.choice(["ka", "lo", "mi", "ren", "tu", "sa", "vé"]) for _ in range(rng.randint(1, 4)))

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from made_up_corpus import made_up_corpus
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -14,6 +15,11 @@ from hierloom.llm import embedding_dedup, language_id, license_scan, mixing, pac
 SCHEMA = "doc_id long, text string"
 
 
+@pytest.fixture(scope="module")
+def corpus():
+    return made_up_corpus()
+
+
 def test_linked_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((40, 16))

@@ -2,7 +2,9 @@
 
 import re
 
+import pytest
 import xxhash
+from made_up_corpus import made_up_corpus
 
 from hierloom.llm.line_dedup import remove_repeated_lines
 from hierloom.llm.simhash_dedup import keep_one_of_each_group, simhash_groups
@@ -12,6 +14,11 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string"
 
 
+@pytest.fixture(scope="module")
+def corpus():
+    return made_up_corpus()
+
+
 def without_passages(rows, window):
     first, out = {}, {}
     words = {i: WORD.findall(text or "") for i, text in rows}
