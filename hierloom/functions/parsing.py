@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 TRIM_CHARS = " \t"
 
 #: Shape of a valid key: optionally signed decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 #: Shape of a valid amount: decimal number with optional exponent, or NaN.
-DECIMAL_PATTERN = r"^(NaN|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+DECIMAL_PATTERN = r"^(NaN|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 #: Shape of a valid event time: ISO date and time in UTC with 0 to 6 fraction digits.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 
 #: Outcomes of validating one raw line, in the order the rules apply.
 BLANK = "blank"

@@ -135,6 +135,8 @@ def ancestor_chains(tree: DataFrame, key: str = "node_id", parent: str = "parent
     """
     spark = tree.sparkSession
     rows = keyed_rows(tree, key)
+    # Rows that no root reaches are in no chain, but on a cycle their segments would never end.
+    reached = key_depths(tree, key, parent, max_depth).select(F.col("node_id").alias("_reached")).distinct()
     start = stage_frames(
         spark, "chains",
         top=rows.filter(F.col(parent).isNull()).select(
@@ -144,7 +146,7 @@ def ancestor_chains(tree: DataFrame, key: str = "node_id", parent: str = "parent
             F.array(F.col(key)).alias("path_ids"),
             F.array(F.col(label)).alias("path_labels"),
         ),
-        seg=rows.filter(F.col(parent).isNotNull()).select(
+        seg=rows.join(reached, F.col(parent) == F.col("_reached"), "left_semi").select(
             F.col(parent).alias("open_key"),
             F.col(key).alias("node_id"),
             F.array(F.col(key)).alias("ids"),

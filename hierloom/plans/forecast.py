@@ -1,8 +1,8 @@
 """Capacity planning: forecast the hourly number of landed fact lines for the next week.
 
-Seasonal average: the forecast for an hour is the mean line count of the same hour
-of the week over the last few weeks (hours with nothing landed count as 0), with a
-band of two standard deviations. Everything is aggregated to one row per landing
+Seasonal average: the forecast for an hour is the weighted mean line count of the same
+hour of the week over the whole history (hours with nothing landed count as 0), with a
+band of two standard deviations. A week counts half as much as one ``HALF_LIFE_WEEKS`` later. Everything is aggregated to one row per landing
 hour first, so the model works on a table bounded by the length of the history.
 """
 
@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hierloom.functions.timecols import HOUR_SECONDS, hour_bucket, ts_lit
-from hierloom.session import apply_job_conf
+from hierloom.session import apply_job_conf, stage_frames
 from hierloom.sources import read_fact_lines
 
 WEEK_HOURS = 168
-#: Number of past weeks averaged per hour of the week.
-HISTORY_WEEKS = 4
+#: Weeks after which a week's weight has halved.
+HALF_LIFE_WEEKS = 6
 
 
 def hourly_landings(lines: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def hourly_landings(lines: DataFrame) -> DataFrame:
     return lines.groupBy(hour_bucket(F.col("loaded_at")).alias("load_hour")).agg(F.count(F.lit(1)).alias("lines"))
 
 
-def forecast_landings(lines: DataFrame, history_end=None, weeks: int = HISTORY_WEEKS,
+def forecast_landings(lines: DataFrame, history_end=None, half_life: float = HALF_LIFE_WEEKS,
                       horizon_hours: int = WEEK_HOURS) -> DataFrame:
     """Forecast ``horizon_hours`` of landed line counts after ``history_end``.
 
@@ -33,33 +33,32 @@ def forecast_landings(lines: DataFrame, history_end=None, weeks: int = HISTORY_W
     ``forecast_hour, hour_of_week, predicted_lines, low, high, weeks_used``.
     """
     spark = lines.sparkSession
-    hourly = hourly_landings(lines)
-    if history_end is None:
-        last = hourly.agg(F.max("load_hour").alias("h")).first()["h"]
-        if last is None:
-            return spark.createDataFrame(
-                [], "forecast_hour timestamp, hour_of_week int, predicted_lines double, low double, high double, weeks_used int"
-            )
-        start = F.lit(last).cast("timestamp") + F.expr(f"INTERVAL {HOUR_SECONDS} SECONDS")
-    else:
-        start = ts_lit(history_end)
-        hourly = hourly.filter(F.col("load_hour") < start)
+    hourly = hourly_landings(lines if history_end is None else lines.filter(F.col("loaded_at") < ts_lit(history_end)))
+    # One row per landing hour, stored once: the lines are scanned a single time.
+    hourly = stage_frames(spark, "landings", hours=hourly)["hours"]
+    if hourly is None:
+        return spark.createDataFrame(
+            [], "forecast_hour timestamp, hour_of_week int, predicted_lines double, low double, high double, weeks_used int"
+        )
+    span = hourly.agg(F.unix_seconds(F.min("load_hour")).alias("first"), F.unix_seconds(F.max("load_hour")).alias("last")).first()
+    start = F.timestamp_seconds(F.lit(span["last"] + HOUR_SECONDS)) if history_end is None else ts_lit(history_end)
     horizon = spark.range(horizon_hours).select(
         F.timestamp_seconds(F.unix_seconds(start) + F.col("id") * HOUR_SECONDS).alias("forecast_hour")
     )
     samples = horizon.select(
-        "forecast_hour", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("weeks_back")
+        "forecast_hour",
+        F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.expr(
+            f"(unix_seconds(forecast_hour) - {span['first']}L) div {WEEK_HOURS * HOUR_SECONDS}")).cast("int"))).alias("weeks_back"),
     ).withColumn(
         "load_hour", F.timestamp_seconds(F.unix_seconds("forecast_hour") - F.col("weeks_back") * WEEK_HOURS * HOUR_SECONDS)
     )
-    first_hour = hourly.agg(F.min("load_hour").alias("first")).first()["first"]
-    if first_hour is not None:
-        samples = samples.filter(F.col("load_hour") >= F.lit(first_hour).cast("timestamp"))
-    # The horizon and its samples are bounded (horizon x weeks rows), so they are broadcast.
+    # The landing hours are one row per hour of the history, so they are broadcast.
     seen = samples.join(F.broadcast(hourly), "load_hour", "left").withColumn("n", F.coalesce(F.col("lines"), F.lit(0)))
+    seen = seen.withColumn("w", F.pow(F.lit(0.5), F.col("weeks_back") / F.lit(half_life)))
+    mean = F.sum(F.col("w") * F.col("n")) / F.sum("w")
     stats = seen.groupBy("forecast_hour").agg(
-        F.avg("n").alias("predicted_lines"),
-        F.coalesce(F.stddev_samp("n"), F.lit(0.0)).alias("sd"),
+        mean.alias("predicted_lines"),
+        F.sqrt(F.greatest(F.lit(0.0), F.sum(F.col("w") * F.col("n") * F.col("n")) / F.sum("w") - mean * mean)).alias("sd"),
         F.count(F.lit(1)).cast("int").alias("weeks_used"),
     )
     how = ((F.dayofweek("forecast_hour") + 5) % 7) * 24 + F.hour("forecast_hour")

@@ -85,6 +85,13 @@ def restate_tree_change(spark: SparkSession, facts: DataFrame, old_nodes: DataFr
     in_hours = facts.join(F.broadcast(hours.select(schemas.PARTITION_COL)), schemas.PARTITION_COL, "left_semi")
     rebuilt = joins.attach_nodes(in_hours, new_occ).select(*schemas.STAGED_COLUMNS)
     replace_partitions(rebuilt, staged_dir)
+    # The overwrite leaves hours alone in which no fact attaches any more; empty files replace theirs.
+    emptied = stages.read_staged(spark, staged_dir).withColumn("_file", F.col("_metadata.file_path")).join(
+        F.broadcast(hours.select(schemas.PARTITION_COL)), schemas.PARTITION_COL, "left_semi"
+    ).select(schemas.PARTITION_COL, F.url_decode(F.regexp_extract("_file", "^(.*)/[^/]*$", 1)).alias("folder")).distinct().join(
+        rebuilt.select(schemas.PARTITION_COL).distinct(), schemas.PARTITION_COL, "left_anti")
+    for row in emptied.collect():
+        rebuilt.limit(0).drop(schemas.PARTITION_COL).write.mode("overwrite").parquet(row["folder"])
     before = joins.attach_nodes(in_hours, old_occ).groupBy(schemas.PARTITION_COL).agg(F.count(F.lit(1)).alias("rows_before"))
     after = stages.read_staged(spark, staged_dir).join(
         F.broadcast(hours.select(schemas.PARTITION_COL)), schemas.PARTITION_COL, "left_semi"

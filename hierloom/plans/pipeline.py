@@ -20,7 +20,7 @@ from hierloom.plans import requests as req
 from hierloom.plans import stages
 from hierloom.session import apply_job_conf, fresh_dir
 from hierloom.sinks import export_csv, replace_partitions, write_partitioned, write_snapshot
-from hierloom.sources import read_fact_lines, read_location_nodes, read_requests, read_table
+from hierloom.sources import read_fact_lines, read_location_nodes, read_requests, read_table, table_path
 
 #: The sample user request of the retrieve stage: one day, both ends included.
 RETRIEVE_START = "2024-01-07"
@@ -159,11 +159,14 @@ def request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.request_windows(read_requests(spark, data_dir))
 
 
-def _export_requests(spark: SparkSession, staged_dir: str, served: list, export_root: str) -> None:
+def _export_requests(staged: DataFrame, served: list, export_root: str) -> None:
     """Export each served request to ``<export_root>/<save_location>`` (a relative folder)."""
+    folders = [r["save_location"].strip("/") for r in served]
+    if len(set(folders)) < len(folders):
+        raise ValueError("two requests name the same save_location")
 
     def one(r):
-        rows = stages.read_staged(spark, staged_dir).filter(
+        rows = staged.filter(
             (F.col(schemas.PARTITION_COL) >= F.lit(r["window_start"]))
             & (F.col(schemas.PARTITION_COL) <= F.lit(r["window_end"]))
         ).select(*stages.EXPORT_COLUMNS)
@@ -188,8 +191,9 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_requests(spark, data_dir)
     served = req.served_requests(requests)
     # The request table is a small control table; its rows drive one export job each.
-    _export_requests(spark, staged_dir, served.collect(), root)
-    paired = req.select_for_requests(stages.read_staged(spark, staged_dir), served)
+    staged = stages.read_staged(spark, staged_dir)
+    _export_requests(staged, served.collect(), root)
+    paired = req.select_for_requests(staged, served)
     return paired.select("request_id", *stages.EXPORT_COLUMNS)
 
 
@@ -275,3 +279,15 @@ def previous_day_join(spark: SparkSession, data_dir: str) -> DataFrame:
     staged_dir = fresh_dir(spark, "staged")
     replace_partitions(stages.staged_facts(facts, nodes), staged_dir)
     return stages.read_staged(spark, staged_dir)
+
+
+def tree_change_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the facts under the previous tree snapshot, then rebuild the hours the current one changes."""
+    from hierloom.plans.incremental import restate_tree_change
+
+    lines, nodes = _inputs(spark, data_dir)
+    previous = read_table(spark, table_path(data_dir, "location_nodes_previous"), schemas.LOCATION_NODES)
+    facts = stages.validated_facts(lines)
+    staged_dir = fresh_dir(spark, "staged")
+    write_partitioned(stages.staged_facts(facts, previous), staged_dir)
+    return restate_tree_change(spark, facts, previous, nodes, staged_dir)

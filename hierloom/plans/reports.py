@@ -276,14 +276,17 @@ def sample_fact_lines(spark: SparkSession, data_dir: str, fraction: float = 0.01
     """A reproducible 1% sample of landed lines, drawn separately within each landing day.
 
     Each row is kept when a seeded hash of its identity (file, line number) falls in the
-    lowest ``fraction`` of the hash range: the same rows come back on every run, on any
-    cluster, and every landing day contributes its own share. Copies of a row are kept
-    or dropped together. Each sampled line carries its validation outcome.
+    lowest ``fraction`` of the hash range, or is the lowest of its landing day: every day
+    gives its share and at least one line, and the same rows come back on every run, on any
+    cluster. Copies of a row are kept or dropped together. Each sampled line carries its
+    validation outcome.
     """
     lines = _lines(spark, data_dir)
-    buckets = 1_000_000
-    h = F.pmod(F.xxhash64(F.lit(seed), "source_file", "line_no"), F.lit(buckets))
-    sampled = lines.filter(h < F.lit(int(round(fraction * buckets))))
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source_file", "line_no"), 1)
+    lines = lines.withColumn("drawn", drawn).withColumn("day", utc_date(F.col("loaded_at")))
+    # One row for each day of the landing history.
+    lowest = F.broadcast(lines.groupBy("day").agg(F.min("drawn").alias("lowest")))
+    sampled = lines.join(lowest, "day").filter((F.col("drawn") < F.lit(int(fraction * 2**63))) | (F.col("drawn") == F.col("lowest")))
     return quality.classify_lines(sampled).select(
         utc_date(F.col("loaded_at")).alias("load_day"), "source_file", "line_no", "loaded_at", "line", "outcome"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hierloom.functions.timecols import HOUR_SECONDS
 
 #: Shape of a request date: ``yyyy-MM-dd`` after trimming spaces.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 OK = "ok"
 BAD_DATE = "bad_date"

@@ -34,6 +34,8 @@ def apply_job_conf(spark: SparkSession) -> SparkSession:
     for key, value in JOB_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    # One task lists many hour folders; the default of one task per folder costs more than the listing.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(spark.sparkContext.defaultParallelism))
     return spark
 
 
@@ -97,16 +99,6 @@ def local_session(app: str = "hierloom", cores: str = "*", shuffle_partitions: i
     return spark
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
-
-    Used between the steps of iterative jobs, so plans stay small and a lost executor
-    never forces the iterations before it to be recomputed.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -137,6 +129,9 @@ def stage_frames(spark: SparkSession, name: str, **frames) -> dict:
         part = df.withColumn("_frame", F.lit(tag))
         tagged = part if tagged is None else tagged.unionByName(part, allowMissingColumns=True)
     tagged.write.partitionBy("_frame").parquet(path)
+    # The table serves this application only and goes when it ends.
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     out = {}
     for tag, df in frames.items():
         folder = f"{path}/_frame={tag}"

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from hierloom.functions.labels import normalise_label
 from hierloom.plans import forecast, pipeline, reports, stages, treereports
-from hierloom.sources import read_fact_lines
+from hierloom.plans.incremental import restate_tree_change
+from hierloom.sinks import write_partitioned
+from hierloom.sources import read_fact_lines, read_location_nodes
 
 
 def bag(df):
@@ -97,8 +99,10 @@ def test_sample_is_reproducible(spark, small_dir):
     a = reports.sample_fact_lines(spark, small_dir)
     b = reports.sample_fact_lines(spark, small_dir)
     assert bag(a) == bag(b)
-    total = read_fact_lines(spark, small_dir).count()
-    assert 0 < a.count() < 0.05 * total
+    lines = read_fact_lines(spark, small_dir)
+    days = lines.select(F.to_date("loaded_at")).distinct().count()
+    assert a.select("load_day").distinct().count() == days
+    assert a.count() < 0.02 * lines.count() + days
 
 
 def test_forecast_beats_flat_mean_on_held_out_week(spark, small_dir):
@@ -113,7 +117,7 @@ def test_forecast_beats_flat_mean_on_held_out_week(spark, small_dir):
     flat = history.agg(F.sum("lines")).first()[0] / span_hours
     mae = sum(abs(r.predicted_lines - r.lines) for r in joined) / len(joined)
     mae_flat = sum(abs(flat - r.lines) for r in joined) / len(joined)
-    assert len(joined) == 168 and mae <= mae_flat * 1.05
+    assert len(joined) == 168 and mae < mae_flat
 
 
 def test_paths_law_and_root_assignment(spark, small_dir):
@@ -125,3 +129,22 @@ def test_paths_law_and_root_assignment(spark, small_dir):
 
 def test_output_root_holds_zones(spark):
     assert os.path.isabs(spark.conf.get("hierloom.output.root"))
+
+
+def test_hour_without_attached_facts_is_emptied(spark, tmp_path):
+    facts = spark.sql("SELECT 5L AS node_key, 1.0F AS notional, TIMESTAMP '2024-01-02 03:04:00' AS event_time, "
+                      "TIMESTAMP '2024-01-02 03:00:00' AS partition_time")
+    old = spark.createDataFrame([(1, None, "top"), (5, 1, "leaf")], "node_id long, parent_id long, location string")
+    staged = str(tmp_path / "staged")
+    write_partitioned(stages.staged_facts(facts, old), staged)
+    changed = restate_tree_change(spark, facts, old, old.where("node_id = 1"), staged).collect()
+    assert [(r.rows_before, r.rows_after) for r in changed] == [(1, 0)]
+    assert stages.read_staged(spark, staged).count() == 0
+
+
+def test_tree_change_matches_the_new_snapshot(spark, small_dir):
+    result = pipeline.tree_change_restate(spark, small_dir).collect()
+    assert result
+    fresh = stages.staged_facts(stages.validated_facts(read_fact_lines(spark, small_dir)), read_location_nodes(spark, small_dir))
+    want = {r.partition_time: r["count"] for r in fresh.groupBy("partition_time").count().collect()}
+    assert all(r.rows_after == want.get(r.partition_time, 0) and r.changed_keys > 0 for r in result)

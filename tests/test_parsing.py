@@ -38,6 +38,9 @@ CASES = [
     ("42,1.2.3,2024-01-07T05:50:00Z", "malformed"),
     ("42,1.0,2024-01-07T05:50:00Z,EUR", "malformed"),
     ("42,1.0", "malformed"),
+    ("42\r,1.0,2024-01-07T05:50:00Z", "malformed"),
+    ("42,1.0\n,2024-01-07T05:50:00Z", "malformed"),
+    ("42,1.0,2024-01-07T05:50:00Z\r", "malformed"),
     (",1.0,2024-01-07T05:50:00Z", "null_required"),
     ("42,1.0,", "null_required"),
     ("42,1.0,   ", "null_required"),

@@ -71,6 +71,12 @@ def test_chains_match_brute_force(spark):
     assert got == want
 
 
+def test_unreached_self_parent_does_not_multiply_segments(spark):
+    rows = [(1, None, "root")] + [(k, k - 1, f"n{k}") for k in range(2, 42)] + [(90, 90, "loop")] * 2
+    chains = tree.ancestor_chains(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.node_id for r in chains) == list(range(1, 42))
+
+
 def test_deep_chain(spark):
     rows = [(1, None, "root")] + [(k, k - 1, f"n{k}") for k in range(2, 42)]
     depths = {r.node_id: r.depth for r in tree.levels(spark.createDataFrame(rows, SCHEMA)).collect()}
