@@ -76,3 +76,24 @@ def load_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's hourly landed line counts, forecast from the whole landing history."""
     apply_job_conf(spark)
     return forecast_landings(read_fact_lines(spark, data_dir))
+
+
+def load_volume_forecast_accuracy(spark: SparkSession, data_dir: str, run_time: str = "2024-04-01 00:00:00") -> DataFrame:
+    """The forecast of the week before ``run_time`` against what landed in it, per hour of the week.
+
+    The forecast sees only what landed before that week. ``flat_error`` is the error of always
+    forecasting the history's mean hourly count.
+    """
+    apply_job_conf(spark)
+    lines = read_fact_lines(spark, data_dir)
+    begin = F.timestamp_seconds(F.unix_seconds(ts_lit(run_time)) - WEEK_HOURS * HOUR_SECONDS)
+    cut = spark.range(1).select(F.date_format(begin, "yyyy-MM-dd HH:mm:ss")).first()[0]
+    hourly = hourly_landings(lines.filter(F.col("loaded_at") < ts_lit(run_time)))
+    before, week = hourly.filter(F.col("load_hour") < begin), hourly.filter(F.col("load_hour") >= begin)
+    hours = (F.unix_seconds(begin) - F.unix_seconds(F.min("load_hour"))) / HOUR_SECONDS
+    mean = before.agg((F.sum("lines") / hours).alias("mean"))
+    # One row of history figures, and at most one landing count for each hour of the week.
+    found = forecast_landings(lines, cut).join(F.broadcast(week.withColumnRenamed("load_hour", "forecast_hour")), "forecast_hour", "left").join(F.broadcast(mean))
+    actual = F.coalesce("lines", F.lit(0))
+    return found.select("hour_of_week", actual.cast("bigint").alias("actual_lines"), F.col("predicted_lines").alias("forecast_lines"),
+                        F.abs(F.col("predicted_lines") - actual).alias("mean_abs_error"), F.abs(F.col("mean") - actual).alias("flat_error"))

@@ -21,6 +21,7 @@ from hierloom.plans import stages
 from hierloom.session import apply_job_conf, fresh_dir
 from hierloom.sinks import export_csv, replace_partitions, write_partitioned, write_snapshot
 from hierloom.sources import read_fact_lines, read_location_nodes, read_requests, read_table, table_path
+from hierloom.sources.typed_csv import read_typed_csv
 
 #: The sample user request of the retrieve stage: one day, both ends included.
 RETRIEVE_START = "2024-01-07"
@@ -291,3 +292,10 @@ def tree_change_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     staged_dir = fresh_dir(spark, "staged")
     write_partitioned(stages.staged_facts(facts, previous), staged_dir)
     return restate_tree_change(spark, facts, previous, nodes, staged_dir)
+
+
+def load_tree_snapshot(spark: SparkSession, csv_dir: str, tree_dir: str) -> DataFrame:
+    """Load delivered tree files and write them as the snapshot that replaces the one in ``tree_dir``."""
+    apply_job_conf(spark)
+    write_snapshot(read_typed_csv(spark, csv_dir, schemas.LOCATION_NODES), tree_dir)
+    return stages.read_tree_snapshot(spark, tree_dir)

@@ -19,7 +19,7 @@ from hierloom.operators.summaries import fact_groups, merge_groups
 from hierloom.plans import stages
 from hierloom.plans.reports import PERCENTILE_ACCURACY
 from hierloom.session import apply_job_conf, stage_frames
-from hierloom.sources import read_fact_lines, read_location_nodes
+from hierloom.sources import read_fact_lines, read_location_nodes, read_table, table_path
 
 UNKNOWN_KEY = "unknown_key"
 UNREACHABLE = "unreachable"
@@ -279,3 +279,27 @@ def export_with_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     facts = stages.window_rows(_facts(spark, data_dir), RETRIEVE_START, RETRIEVE_END)
     return sized_join(facts, chains, "node_key").select(*schemas.VALIDATED_COLUMNS, "depth", "root_id", "path")
+
+
+def snapshot_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Nodes whose rows differ between two snapshots: ``node_id, change, moved, renamed``.
+
+    A node is the set of its distinct (parent, label) pairs, so copies of a row do not matter.
+    """
+
+    def sets(nodes: DataFrame, side: str) -> DataFrame:
+        each = {"rows": ("parent_id", "location"), "parents": ("parent_id",), "labels": ("location",)}
+        return nodes.filter("node_id IS NOT NULL").groupBy("node_id").agg(
+            *(F.sort_array(F.collect_set(F.struct(*columns))).alias(f"{side}_{name}") for name, columns in each.items()))
+
+    both = sets(previous, "old").join(sets(current, "new"), "node_id", "full").filter("NOT old_rows <=> new_rows")
+    known = F.col("old_rows").isNotNull() & F.col("new_rows").isNotNull()
+    change = F.when(known, "changed").when(F.col("old_rows").isNull(), "added").otherwise("removed")
+    return both.select("node_id", change.alias("change"), (known & F.expr("NOT old_parents <=> new_parents")).alias("moved"),
+                       (known & F.expr("NOT old_labels <=> new_labels")).alias("renamed"))
+
+
+def tree_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes added, removed, moved or renamed since the previous tree snapshot."""
+    previous = read_table(spark, table_path(data_dir, "location_nodes_previous"), schemas.LOCATION_NODES)
+    return snapshot_changes(previous, read_location_nodes(spark, data_dir))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hierloom.operators import quality
 from hierloom.plans import stages
+from hierloom.sources.typed_csv import read_typed_csv
 
 AS_OF = "2024-04-01 00:00:00"
 
@@ -95,3 +97,12 @@ def test_hour_bucket_ignores_session_zone(spark):
         assert row.s == int(dt.datetime(2024, 1, 7, 5, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_typed_csv_under_a_declared_schema(spark, tmp_path):
+    # Made-up delivered lines: quotes, commas, blanks, a header and one defect each.
+    lines = ['PK,FK,LOCATION', '1,,TOP', '2,1,"A, B"', '3,1,"say \\"hi\\""', '4,1, padded ', '5,"",""', ',1,no key', ' 6,1,x', '7,none,x', '8,1', '9,1,x,EUR', '9,1,x,', '', '   ', '1,,TOP']
+    (tmp_path / "tree.csv").write_text("\n".join(lines))
+    schema = StructType([StructField("id", LongType(), False), StructField("up", LongType()), StructField("label", StringType())])
+    got = sorted((tuple(r) for r in read_typed_csv(spark, str(tmp_path), schema).collect()), key=str)
+    assert got == [(1, None, "TOP"), (1, None, "TOP"), (2, 1, "A, B"), (3, 1, 'say "hi"'), (4, 1, " padded "), (5, None, None)]

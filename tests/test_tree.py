@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from hierloom.operators import tree
+from hierloom.plans import treereports
 
 SCHEMA = "node_id bigint, parent_id bigint, location string"
 
@@ -138,3 +139,11 @@ def test_descendants(spark):
                 want.add((k, c))
                 stack += children[c]
     assert pairs == want
+
+
+def test_snapshot_changes(spark):
+    old = [(1, None, "a"), (2, 1, "b"), (2, 1, "b"), (3, 1, "c"), (4, 1, None), (None, 1, "x"), (6, 1, "f")]
+    new = [(1, None, "a"), (2, 1, "b"), (3, 2, "c"), (4, 1, "d"), (5, 1, "e"), (7, None, None)]
+    frames = [spark.createDataFrame(x, SCHEMA) for x in (old, new)]
+    got = {tuple(r) for r in treereports.snapshot_changes(*frames).collect()}
+    assert got == {(3, "changed", True, False), (4, "changed", False, True), (5, "added", False, False), (7, "added", False, False), (6, "removed", False, False)}
