@@ -105,7 +105,7 @@ def _neighbours(window: int, least: float):
     return work
 
 
-def link_near_vectors(vectors: DataFrame, least: float = 0.93, passes: int = 16, window: int = 48,
+def link_near_vectors(vectors: DataFrame, least: float = 0.93, passes: int = 16, window: int = 160,
                       seed: int = 1, id_col: str = "vec_id", vector_col: str = "embedding",
                       label_col: str = "label") -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least``.
