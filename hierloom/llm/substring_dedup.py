@@ -147,13 +147,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     copies = runs.select("id", "key", "digest").join(firsts.select("digest", F.col("id").alias("first")), "digest").where("id > first")
     each = firsts.select("id", "key", F.explode("runs").alias("run"))
     shared = each.groupBy("run").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("run")
-    shared = each.join(shared, "run").groupBy("id", "key").agg(F.collect_list("run").alias("runs"))
+    # Stored before the join: adaptive execution splits a frequent run only where both sides are plain shuffles.
+    shared = each.join(staged(shared, "passage-frequent").hint("merge"), "run").groupBy("id", "key").agg(F.collect_list("run").alias("runs"))
     shared = staged(shared, "passage-shared")
 
     passages = docs.join(shared, ["id", "key"]).select("id", "key", "text", "runs")
     passages = passages.mapInArrow(_shared_passages(window), "h1 long, h2 int, id long, key long, place int")
     sources = passages.groupBy("h1", "h2").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last")
-    repeated = passages.join(sources.drop("last"), ["h1", "h2"]).where("id > source")
+    sources = staged(sources.drop("last"), "passage-sources")
+    repeated = passages.join(sources.hint("merge"), ["h1", "h2"]).where("id > source")
     repeated = repeated.groupBy("id", "key").agg(F.collect_list("place").alias("places"), F.lit(False).alias("copy"))
     copies = copies.select("id", "key", F.array().cast("array<int>").alias("places"), F.lit(True).alias("copy")).distinct()
     marks = staged(repeated.unionByName(copies), "passage-marks")
