@@ -75,7 +75,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 10, id_col: str = "d
     runs = staged(_run_names(lines, min_words), "line-runs")
     place = F.struct("id", "key", "from")
     firsts = runs.groupBy("name0", "name1").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
-    later = runs.join(firsts, ["name0", "name1"]).where(place > F.col("first"))
+    # Stored before the join: adaptive execution splits a frequent run only where both sides are plain shuffles.
+    later = runs.join(staged(firsts, "line-firsts").hint("merge"), ["name0", "name1"]).where(place > F.col("first"))
     gone = later.select(F.col("id").alias("_line_id"), F.col("key").alias("_line_text"), F.explode(F.sequence("from", "to")).alias("at"))
     gone = staged(gone.groupBy("_line_id", "_line_text").agg(F.collect_set("at").alias("_line_gone")), "line-gone")
 
