@@ -57,9 +57,11 @@ def children(tree: DataFrame, frontier_keys: DataFrame, key: str = "node_id",
 
 
 def key_depths(tree: DataFrame, key: str = "node_id", parent: str = "parent_id",
-               max_depth: int = schemas.MAX_DEPTH) -> DataFrame:
+               max_depth: int = schemas.MAX_DEPTH, with_roots: bool = False) -> DataFrame:
     """Distinct ``(node_id, depth)``: every depth at which some row of a key is reached.
 
+    ``with_roots`` adds ``root_id``: one row for each root above the key at that depth.
+
     Doubling: ``found`` holds all pairs with depth < span, ``step`` all key pairs
     (ancestor, descendant) exactly ``span`` child steps apart. Joining them yields
     every depth in ``[span, 2*span)``; squaring ``step`` doubles the span. The walk
@@ -69,15 +71,16 @@ def key_depths(tree: DataFrame, key: str = "node_id", parent: str = "parent_id",
     """
     spark = tree.sparkSession
     rows = keyed_rows(tree, key)
+    own_root = {"root_id": F.col("node_id")} if with_roots else {}
     start = stage_frames(
         spark, "walk",
         top=rows.filter(F.col(parent).isNull()).select(F.col(key).alias("node_id")).distinct()
-        .withColumn("depth", F.lit(0)),
+        .withColumn("depth", F.lit(0)).withColumns(own_root),
         step=rows.filter(F.col(parent).isNotNull())
         .select(F.col(parent).alias("anc"), F.col(key).alias("desc")).distinct(),
     )
     if start["top"] is None:
-        return _empty_depths(spark)
+        return spark.createDataFrame([], "node_id bigint, depth int" + ", root_id bigint" * with_roots)
     found, step, span = [start["top"]], start["step"], 1
     while step is not None:
         known = _union_all(found)
@@ -85,7 +88,7 @@ def key_depths(tree: DataFrame, key: str = "node_id", parent: str = "parent_id",
         got = stage_frames(
             spark, "walk",
             fresh=known.join(step, known["node_id"] == step["anc"])
-            .select(step["desc"].alias("node_id"), (known["depth"] + F.lit(span)).alias("depth"))
+            .select(step["desc"].alias("node_id"), (known["depth"] + F.lit(span)).alias("depth"), *(known[c] for c in own_root))
             .distinct(),
             step=a.join(b, F.col("a.desc") == F.col("b.anc"))
             .select(F.col("a.anc").alias("anc"), F.col("b.desc").alias("desc")).distinct(),
@@ -97,11 +100,7 @@ def key_depths(tree: DataFrame, key: str = "node_id", parent: str = "parent_id",
             raise TreeDepthError(f"tree walk passed max_depth={max_depth}: a reachable cycle")
         found.append(fresh)
         step, span = got["step"], span * 2
-    return _union_all(found).select(F.col("node_id").cast("bigint"), F.col("depth").cast("int"))
-
-
-def _empty_depths(spark) -> DataFrame:
-    return spark.createDataFrame([], "node_id bigint, depth int")
+    return _union_all(found).select(F.col("node_id").cast("bigint"), F.col("depth").cast("int"), *own_root)
 
 
 def levels(tree: DataFrame, key: str = "node_id", parent: str = "parent_id",

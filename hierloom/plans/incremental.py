@@ -2,36 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hierloom import schemas
+from hierloom.operators import joins, tree
 from hierloom.plans import stages
 from hierloom.session import stage_frames
 from hierloom.sinks import replace_partitions
 
 
-def touched_hours(arrival_facts: DataFrame) -> DataFrame:
-    """Distinct hour buckets of newly validated facts (at most one row per hour of the window)."""
-    return arrival_facts.select(schemas.PARTITION_COL).distinct()
+def in_hours(hours: DataFrame) -> Column:
+    """Condition that names the hours of ``hours`` as literals, so that a scan opens their folders only.
 
+    The hours are collected: at most one short row per hour of the window.
+    """
+    rows = hours.select(F.date_format(schemas.PARTITION_COL, "yyyy-MM-dd HH:mm:ss").alias("hour")).distinct().collect()
+    names = ", ".join(f"TIMESTAMP '{r.hour}'" for r in rows)
+    return F.expr(f"{schemas.PARTITION_COL} IN ({names})") if rows else F.lit(False)
+
+
+def write_load(facts: DataFrame, load_id: int, validated_dir: str) -> None:
+    """Write one load's validated facts to its own ``(hour, load)`` folders; a retry replaces only these."""
+    (facts.withColumn("batch_id", F.lit(load_id)).hint("rebalance", schemas.PARTITION_COL)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(schemas.PARTITION_COL, "batch_id").parquet(validated_dir))
 
-def restate_hours(spark: SparkSession, landed: DataFrame, arrivals: DataFrame, nodes: DataFrame,
-                  staged_dir: str) -> DataFrame:
-    """Rebuild the staged hours that ``arrivals`` touch from all lines landed so far.
 
-    ``landed`` are the lines already processed, ``arrivals`` the new ones. The touched
-    hours are written once to the shared checkpoint folder (a bounded set: one row per
-    hour), every landed or arriving fact of those hours is joined to the tree, and the
-    hours are replaced by partition. Returns the touched hours.
+def merge_load(spark: SparkSession, facts: DataFrame, load_id: int, occurrences: DataFrame, validated_dir: str,
+               staged_dir: str) -> Column:
+    """Add one load of validated facts and rebuild the staged hours it touches.
+
+    Every validated row of those hours, from this load and all others, is joined to the tree's
+    ``occurrences`` (see :func:`hierloom.operators.tree.levels`) and replaces the staged hour. Other
+    hours are neither read nor written. Returns the condition that selects the touched hours.
     """
-    new_facts = stages.validated_facts(arrivals)
-    touched = stage_frames(spark, "touched", hours=touched_hours(new_facts))["hours"]
-    if touched is None:
-        return spark.createDataFrame([], f"{schemas.PARTITION_COL} timestamp")
-    everything = stages.validated_facts(landed.unionByName(arrivals))
-    rebuilt = everything.join(F.broadcast(touched), schemas.PARTITION_COL, "left_semi")
-    replace_partitions(stages.staged_facts(rebuilt, nodes), staged_dir)
+    write_load(facts, load_id, validated_dir)
+    validated = spark.read.schema(f"{schemas.PARTITION_COL} timestamp, batch_id int").parquet(validated_dir)
+    touched = in_hours(validated.where(F.col("batch_id") == load_id))
+    rows = stages.read_validated(spark, validated_dir).where(touched)
+    replace_partitions(joins.attach_nodes(rows, occurrences).select(*schemas.STAGED_COLUMNS), staged_dir)
     return touched
 
 
@@ -62,8 +72,6 @@ def restate_tree_change(spark: SparkSession, facts: DataFrame, old_nodes: DataFr
     new snapshot and replaced by partition. Returns, per rebuilt hour, the staged rows
     before and after: ``partition_time, changed_keys, rows_before, rows_after``.
     """
-    from hierloom.operators import joins, tree
-
     got = stage_frames(spark, "tree-change", old=tree.levels(old_nodes), new=tree.levels(new_nodes))
     empty = "node_id bigint, parent_id bigint, location string, depth int"
     old_occ = got["old"] if got["old"] is not None else spark.createDataFrame([], empty)

@@ -258,17 +258,18 @@ def late_data_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     The rebuilt hours hold every row of history and arrivals together; other hours keep
     their files. Returns the rebuilt hours read back.
     """
-    from hierloom.plans.incremental import restate_hours
+    from hierloom.plans.incremental import merge_load, write_load
 
     lines, nodes = _inputs(spark, data_dir)
-    staged_dir = fresh_dir(spark, "staged")
+    validated_dir, staged_dir = fresh_dir(spark, "validated"), fresh_dir(spark, "staged")
     history = _loaded_between(lines, end=SECOND_LOAD_START)
     arrivals = _loaded_between(lines, SECOND_LOAD_START, SECOND_LOAD_END)
-    write_partitioned(stages.staged_facts(stages.validated_facts(history), nodes), staged_dir)
-    touched = restate_hours(spark, history, arrivals, nodes, staged_dir)
-    staged = stages.read_staged(spark, staged_dir)
-    # One row per touched hour at most: a bounded side, broadcast.
-    return staged.join(F.broadcast(touched), schemas.PARTITION_COL, "left_semi").select(*schemas.STAGED_COLUMNS)
+    occurrences = tree.levels(nodes)
+    write_load(stages.validated_facts(history), 0, validated_dir)
+    facts = stages.read_validated(spark, validated_dir)
+    write_partitioned(joins.attach_nodes(facts, occurrences).select(*schemas.STAGED_COLUMNS), staged_dir)
+    touched = merge_load(spark, stages.validated_facts(arrivals), 1, occurrences, validated_dir, staged_dir)
+    return stages.read_staged(spark, staged_dir).where(touched).select(*schemas.STAGED_COLUMNS)
 
 
 def previous_day_join(spark: SparkSession, data_dir: str) -> DataFrame:

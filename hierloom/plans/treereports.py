@@ -41,9 +41,9 @@ def _chains(nodes: DataFrame) -> DataFrame:
     return tree.ancestor_chains(nodes)
 
 
-def _key_roots(chains: DataFrame) -> DataFrame:
+def _key_roots(nodes: DataFrame) -> DataFrame:
     """Distinct (node_id, root_id): the roots above every reached key."""
-    return chains.select("node_id", "root_id").distinct()
+    return tree.key_depths(nodes, with_roots=True).select("node_id", "root_id").distinct()
 
 
 def node_ancestor_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def node_ancestor_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_root_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which roots each reached key hangs below, with the root's label."""
     nodes = _nodes(spark, data_dir)
-    pairs = _key_roots(_chains(nodes))
+    pairs = _key_roots(nodes)
     root_labels = tree.roots(nodes).groupBy(F.col("node_id").alias("root_id")).agg(
         F.first("location").alias("root_location")
     )
@@ -228,7 +228,7 @@ def node_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_notional_by_root(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and root: facts and notional of every fact whose key hangs below the root."""
     nodes = _nodes(spark, data_dir)
-    key_roots = _key_roots(_chains(nodes)).withColumnRenamed("node_id", "node_key")
+    key_roots = _key_roots(nodes).withColumnRenamed("node_id", "node_key")
     facts = _facts(spark, data_dir).withColumn("event_date", utc_date(F.col(schemas.PARTITION_COL)))
     per_day_key = fact_groups(facts, ["event_date", "node_key"])
     return merge_groups(per_day_key.join(key_roots, "node_key"), ["event_date", "root_id"])
@@ -237,7 +237,7 @@ def daily_notional_by_root(spark: SparkSession, data_dir: str) -> DataFrame:
 def root_hour_over_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per root and hour: notional, the previous hour's notional (0 if none) and the change."""
     nodes = _nodes(spark, data_dir)
-    key_roots = _key_roots(_chains(nodes)).withColumnRenamed("node_id", "node_key")
+    key_roots = _key_roots(nodes).withColumnRenamed("node_id", "node_key")
     hourly = merge_groups(_hour_key_groups(spark, data_dir).join(key_roots, "node_key"),
                           ["root_id", schemas.PARTITION_COL])
     prev = hourly.select(
@@ -260,7 +260,7 @@ def approx_notional_quantiles_by_root(spark: SparkSession, data_dir: str) -> Dat
     shuffle, so a root holding most facts never gathers its values in one place.
     """
     nodes = _nodes(spark, data_dir)
-    key_roots = _key_roots(_chains(nodes)).withColumnRenamed("node_id", "node_key")
+    key_roots = _key_roots(nodes).withColumnRenamed("node_id", "node_key")
     facts = _facts(spark, data_dir).filter(F.col("notional").isNotNull() & ~F.isnan("notional"))
     rooted = sized_join(facts.select("node_key", "notional"), key_roots, "node_key")
     q = F.percentile_approx("notional", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)

@@ -99,7 +99,7 @@ def local_session(app: str = "hierloom", cores: str = "*", shuffle_partitions: i
     return spark
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -135,5 +135,5 @@ def stage_frames(spark: SparkSession, name: str, **frames) -> dict:
     out = {}
     for tag, df in frames.items():
         folder = f"{path}/_frame={tag}"
-        out[tag] = spark.read.parquet(folder).select(*df.columns) if _path_exists(spark, folder) else None
+        out[tag] = spark.read.parquet(folder).select(*df.columns) if path_exists(spark, folder) else None
     return out

@@ -28,8 +28,8 @@ from hierloom.functions.timecols import hour_bucket, hours_between
 from hierloom.operators import joins, quality, tree
 from hierloom.operators.summaries import notional_sum
 from hierloom.plans import stages
-from hierloom.session import apply_job_conf, stage_frames
-from hierloom.sinks import replace_partitions
+from hierloom.plans.incremental import merge_load
+from hierloom.session import apply_job_conf, path_exists, stage_frames
 
 #: Lag beyond which a validated line raises an alert.
 LATE_ALERT_HOURS = 48
@@ -91,9 +91,7 @@ def _update_groups(agg: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 def current_groups(spark: SparkSession, out_dir: str, keys: list[str], values: list[str]) -> DataFrame:
     """Current value of each group written by :func:`_update_groups`: its row of the latest batch."""
-    from hierloom.session import _path_exists
-
-    if not _path_exists(spark, out_dir):
+    if not path_exists(spark, out_dir):
         return None
     updates = spark.read.parquet(out_dir)
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
@@ -231,38 +229,24 @@ def incremental_refresh(spark: SparkSession, source: str, nodes: DataFrame, vali
                         available_now: bool = True):
     """Keep the validated and staged tables current as fact files land.
 
-    Per micro-batch: (1) its validated rows overwrite their own ``(hour, batch)``
-    folders, so a retried batch replaces only its own output; (2) the hours it touches
-    (a bounded set, one per hour of the window) are written to the shared checkpoint
-    folder; (3) every validated row of those hours is joined to the tree and the
-    staged hours are replaced by partition. Late lines are thus merged with the rows
+    Each micro-batch is one load (see :func:`hierloom.plans.incremental.merge_load`): its
+    validated rows overwrite their own ``(hour, batch)`` folders, so a retried batch
+    replaces only its own output, and the staged hours it touches are rebuilt from every
+    validated row in them. Late lines are thus merged with the rows
     already in their hour. An idle run processes no batch and changes nothing.
     Returns the staged table read back (``available_now``) or the running query.
     """
     _session(spark)
-    occurrences = stage_frames(spark, "levels", occ=tree.levels(nodes))["occ"]
-    n_occ = occurrences.count() if occurrences is not None else 0
+    occurrences = tree.levels(nodes)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        facts = stages.validated_facts(batch).withColumn("batch_id", F.lit(batch_id))
-        (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(schemas.PARTITION_COL, "batch_id").parquet(validated_dir))
-        touched = stage_frames(spark, "touched", hours=facts.select(schemas.PARTITION_COL).distinct())["hours"]
-        if touched is None or occurrences is None:
-            return
-        history = stages.read_validated(spark, validated_dir).join(
-            F.broadcast(touched), schemas.PARTITION_COL, "left_semi"
-        )
-        staged = joins.attach_nodes(history, occurrences, small_rows=n_occ).select(*schemas.STAGED_COLUMNS)
-        replace_partitions(staged, staged_dir)
+        merge_load(spark, stages.validated_facts(batch), batch_id, occurrences, validated_dir, staged_dir)
 
     writer = (landed_lines(spark, source, files_per_batch).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(refresh))
     query = _run(writer, available_now)
     if not available_now:
         return query
-    from hierloom.session import _path_exists
-
-    if not _path_exists(spark, staged_dir):
+    if not path_exists(spark, staged_dir):
         return spark.createDataFrame([], schemas.STAGED_FACT)
     return stages.read_staged(spark, staged_dir)

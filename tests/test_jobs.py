@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from hierloom.functions.labels import normalise_label
 from hierloom.plans import forecast, pipeline, reports, stages, treereports
-from hierloom.plans.incremental import restate_tree_change
-from hierloom.sinks import write_partitioned
+from hierloom.operators import tree
+from hierloom.plans.incremental import in_hours, merge_load, restate_tree_change
+from hierloom.sinks import export_csv, write_partitioned
 from hierloom.sources import read_fact_lines, read_location_nodes
 
 
@@ -38,6 +39,33 @@ def test_late_restate_equals_full_recompute_of_touched_hours(spark, small_dir):
     assert bag(got) == bag(full.join(touched, "partition_time", "left_semi").select(*got.columns))
 
 
+def test_load_rebuilds_only_its_hours(spark, tmp_path):
+    def facts(*rows):
+        return spark.createDataFrame(rows, "node_key long, notional float, at string").select(
+            "node_key", "notional", F.to_timestamp("at").alias("event_time"), F.date_trunc("hour", F.to_timestamp("at")).alias("partition_time"))
+
+    def files():
+        return {str(p.relative_to(tmp_path)) for p in (tmp_path / "staged").rglob("*.parquet")}
+
+    nodes = spark.createDataFrame([(5, None, "top")], "node_id long, parent_id long, location string")
+    walk, zones = tree.levels(nodes), (str(tmp_path / "validated"), str(tmp_path / "staged"))
+    merge_load(spark, facts((5, 1.0, "2024-01-02 03:04:00"), (5, 2.0, "2024-01-02 04:04:00")), 0, walk, *zones)
+    before = files()
+    late = facts((5, 3.0, "2024-01-02 04:05:00"), (6, 4.0, "2024-01-02 04:06:00"))
+    # The second run of load 1 stands for a retried batch.
+    for _ in range(2):
+        touched = merge_load(spark, late, 1, walk, *zones)
+        staged = stages.read_staged(spark, zones[1])
+        assert sorted(r.notional for r in staged.collect()) == [1.0, 2.0, 3.0]
+        assert sorted(r.notional for r in staged.where(touched).collect()) == [2.0, 3.0]
+    assert {f for f in before if "03%3A" in f} == {f for f in files() if "03%3A" in f}
+    plan = staged.where(touched)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(partition_time" in plan and "2024-01-02 04:00:00" in plan
+    merge_load(spark, late.limit(0), 2, walk, *zones)
+    assert stages.read_staged(spark, zones[1]).count() == 3
+    assert staged.where(in_hours(late.limit(0))).count() == 0
+
+
 def test_export_text_and_folders(spark, small_dir):
     lines = pipeline.export_csv_lines(spark, small_dir)
     rows = pipeline.retrieve_window(spark, small_dir)
@@ -47,6 +75,17 @@ def test_export_text_and_folders(spark, small_dir):
     assert not any(r.csv_line.startswith("node_key") for r in lines.collect())
 
 
+def test_export_text_of_odd_values(spark, tmp_path):
+    rows = spark.sql("""SELECT * FROM VALUES
+        (1L, 1.5F, TIMESTAMP '2024-01-07 05:06:07.891', 'a, "b"', TIMESTAMP '2024-01-07 05:00:00'),
+        (2L, NULL, TIMESTAMP '2024-01-07 05:06:07', NULL, TIMESTAMP '2024-01-07 05:00:00'),
+        (3L, 2.0F, TIMESTAMP '2024-01-07 05:06:07', ' c ', TIMESTAMP '2024-01-07 05:00:00')
+        AS t(node_key, notional, event_time, location, partition_time)""")
+    export_csv(rows, str(tmp_path / "export"))
+    assert sorted(r.csv_line for r in pipeline.read_export_lines(spark, str(tmp_path / "export")).collect()) == [
+        '1,1.5,2024-01-07T05:06:07.891Z,"a, \\"b\\""', "2,,2024-01-07T05:06:07.000Z,", "3,2.0,2024-01-07T05:06:07.000Z,c"]
+
+
 def test_request_export_counts_cover_ok_requests(spark, small_dir):
     counts = pipeline.request_export_counts(spark, small_dir)
     windows = pipeline.request_windows(spark, small_dir)
@@ -124,7 +163,7 @@ def test_paths_law_and_root_assignment(spark, small_dir):
     paths = treereports.node_ancestor_paths(spark, small_dir)
     assert paths.filter(F.size("path_ids") != F.col("depth") + 1).count() == 0
     roots = treereports.node_root_assignment(spark, small_dir)
-    assert roots.count() == roots.select("node_id", "root_id").distinct().count()
+    assert bag(roots.select("node_id", "root_id")) == bag(paths.select("node_id", "root_id").distinct())
 
 
 def test_output_root_holds_zones(spark):

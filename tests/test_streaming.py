@@ -55,5 +55,8 @@ def test_incremental_refresh_equals_full_join(spark, small_dir, landing, tmp_pat
     nodes = spark.read.parquet(f"{small_dir}/location_nodes.parquet")
     got = jobs.incremental_refresh(spark, landing, nodes, str(tmp_path / "validated"), str(tmp_path / "staged"),
                                    str(tmp_path / "ckpt"), files_per_batch=2)
-    want = pipeline.enrich_facts(spark, small_dir)
-    assert bag(got) == bag(want)
+    want = bag(pipeline.enrich_facts(spark, small_dir))
+    assert bag(got) == want
+    # Nothing landed since: an idle run after a restart changes nothing.
+    again = jobs.incremental_refresh(spark, landing, nodes, str(tmp_path / "validated"), str(tmp_path / "staged"), str(tmp_path / "ckpt"))
+    assert bag(again) == want
