@@ -14,7 +14,7 @@ from hierloom.operators import quality
 from hierloom.operators.joins import sized_join
 from hierloom.operators.summaries import fact_groups, notional_sum
 from hierloom.plans import stages
-from hierloom.session import apply_job_conf
+from hierloom.session import apply_job_conf, stage_frames
 from hierloom.sources import read_fact_lines
 
 #: Number of keys in the notional ranking.
@@ -70,25 +70,43 @@ def running_notional_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def notional_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts whose notional lies more than 10 MADs from the median notional of their key.
+def exact_medians(values: DataFrame) -> DataFrame:
+    """Exact median of ``x`` (double) per ``node_key``: ``node_key, n, median``.
 
-    Median and MAD are exact. Spark's percentile keeps one counter per distinct
-    amount of a group, so a hot key costs its number of distinct amounts, not its rows.
+    Values are counted in narrow ranges first; only the ranges that hold the middle ranks are
+    ordered. No task ever holds all the amounts of a hot key.
     """
+    # Grows with x; a range spans a thousandth of its values' size.
+    span = F.rint(F.signum("x") * F.log1p(F.abs("x")) * 1000)
+    counts = values.groupBy("node_key", span.alias("span"), "x").agg(F.count(F.lit(1)).alias("copies"))
+    key = Window.partitionBy("node_key")
+    spans = values.groupBy("node_key", span.alias("span")).agg(F.count(F.lit(1)).alias("rows")).select(
+        "node_key", "span", F.sum("rows").over(key).alias("n"),
+        (F.sum("rows").over(key.orderBy("span")) - F.col("rows")).alias("before"), "rows")
+
+    def holds_middle(before, rows):
+        return (before + rows >= F.floor((F.col("n") + 1) / 2)) & (before <= F.floor(F.col("n") / 2))
+
+    middle = spans.where(holds_middle(F.col("before"), F.col("rows"))).drop("rows")
+    in_span = Window.partitionBy("node_key", "span").orderBy("x")
+    ranked = counts.join(middle, ["node_key", "span"]).withColumn(
+        "before", F.col("before") + F.sum("copies").over(in_span) - F.col("copies"))
+    return ranked.where(holds_middle(F.col("before"), F.col("copies"))).groupBy("node_key").agg(
+        F.first("n").alias("n"), ((F.min("x") + F.max("x")) / 2).alias("median"))
+
+
+def notional_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts whose notional lies more than 10 MADs from the median notional of their key; both are exact."""
     facts = _validated(spark, data_dir).filter(F.col("notional").isNotNull() & ~F.isnan("notional"))
     facts = facts.select("node_key", "event_time", "notional", F.col("notional").cast("double").alias("x"))
-    medians = (
-        facts.groupBy("node_key")
-        .agg(F.count(F.lit(1)).alias("n"), F.median("x").alias("median"))
-        .filter(F.col("n") >= OUTLIER_MIN_FACTS)
-        .select("node_key", "median")
-    )
-    with_median = facts.join(medians, "node_key")
-    mads = with_median.groupBy("node_key").agg(
-        F.first("median").alias("median"), F.median(F.abs(F.col("x") - F.col("median"))).alias("mad")
-    ).filter(F.col("mad") > 0)
-    flagged = facts.join(mads, "node_key").filter(F.abs(F.col("x") - F.col("median")) > OUTLIER_MADS * F.col("mad"))
+    medians = exact_medians(facts.select("node_key", "x")).where(F.col("n") >= OUTLIER_MIN_FACTS).drop("n")
+    medians = stage_frames(spark, "medians", rows=medians)["rows"]
+    if medians is None:
+        return facts.select("node_key", "event_time", "notional", F.col("x").alias("median"), F.col("x").alias("mad")).limit(0)
+    with_median = sized_join(facts, medians, "node_key").withColumn("off", F.abs(F.col("x") - F.col("median")))
+    mads = exact_medians(with_median.select("node_key", F.col("off").alias("x"))).where("median > 0")
+    mads = mads.select("node_key", F.col("median").alias("mad"))
+    flagged = sized_join(with_median, mads, "node_key").where(F.col("off") > OUTLIER_MADS * F.col("mad"))
     return flagged.select("node_key", "event_time", "notional", "median", "mad")
 
 

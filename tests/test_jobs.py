@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import random
+import statistics
 
 from conftest import rows_of_spark
 from pyspark.sql import functions as F
@@ -116,6 +118,16 @@ def test_quantiles_within_rank_error(spark, small_dir):
             assert ranks and min(abs(i + 1 - q * n) for i in ranks) <= max(1, 0.01 * n) + 1
 
 
+def test_medians_match_sorting(spark):
+    rng = random.Random(3)
+    values = {key: [rng.choice([0.0, -0.0, 1e-9, 5.25, -3e30, rng.gauss(0, 10.0 ** key)]) for _ in range(n)]
+              for key, n in enumerate([1, 2, 3, 10, 501, 2000])}
+    values[6] = [7.5] * 9
+    rows = spark.createDataFrame([(k, x) for k, xs in values.items() for x in xs], "node_key long, x double")
+    got = {r.node_key: (r.n, r.median) for r in reports.exact_medians(rows).collect()}
+    assert got == {k: (len(xs), statistics.median(xs)) for k, xs in values.items()}
+
+
 def test_heavy_hitters_exact(spark, small_dir):
     facts = reports._validated(spark, small_dir)
     n = facts.count()
