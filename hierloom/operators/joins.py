@@ -1,7 +1,7 @@
 """Joins of the (large, skewed) facts with tree-sized tables.
 
 The facts are the big side and one node key may carry a third of them. A tree-sized
-side is broadcast only after its row count has been checked against a bound, so the
+side is broadcast only after its size has been checked against a bound, so the
 facts are never shuffled for it; beyond the bound the join shuffles, and adaptive
 execution splits the partitions of hot keys (skew join) instead of sending a hot key
 to one task.
@@ -12,35 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest side (in rows) that is broadcast to every task. Tree-sized tables of a few
-#: million narrow rows stay far below executor memory.
-BROADCAST_MAX_ROWS = 2_000_000
+#: Largest side that is broadcast to every task, in bytes of its rows as text. A tree of a few
+#: million narrow rows stays below it; the same number of long paths does not.
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def sized_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               small_rows: int | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def sized_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
 
-    ``small_rows`` is the caller's known row count; without it the side is counted
-    (one cheap job over a tree-sized input). Above ``max_rows`` the join is left to a
-    shuffle, where adaptive skew handling splits hot keys.
+    The side is measured first (one job over a tree-sized input). Above ``max_bytes`` the
+    join is left to a shuffle, where adaptive skew handling splits hot keys.
     """
-    n = small_rows if small_rows is not None else small.count()
-    if n <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct(*small.columns))))).first()[0] or 0
+    return big.join(F.broadcast(small) if size <= max_bytes else small, on, how)
 
 
 def attach_nodes(facts: DataFrame, occurrences: DataFrame, key: str = "node_key",
-                 node_key: str = "node_id", label: str = "location",
-                 small_rows: int | None = None) -> DataFrame:
+                 node_key: str = "node_id", label: str = "location") -> DataFrame:
     """Attach to every fact each reached occurrence of its node: label and depth.
 
     Inner equi-join on the node's own key; facts whose key no root reaches are dropped,
     and a key reached k times gives k rows per fact.
     """
     nodes = occurrences.select(F.col(node_key).alias(key), F.col(label), F.col("depth"))
-    return sized_join(facts, nodes, key, "inner", small_rows=small_rows)
+    return sized_join(facts, nodes, key, "inner")
 
 
 def level_join(facts: DataFrame, occurrences: DataFrame, depth: int, key: str = "node_key",

@@ -34,12 +34,11 @@ def validated_tree(nodes: DataFrame) -> DataFrame:
 def staged_facts(facts: DataFrame, nodes: DataFrame, max_depth: int = schemas.MAX_DEPTH) -> DataFrame:
     """Join stage: every fact with each reached occurrence of its node (label, depth).
 
-    The tree is walked once; the occurrences are counted so the join can broadcast them
+    The tree is walked once; the occurrences are measured so the join can broadcast them
     when they are proven small, leaving the facts unshuffled.
     """
     occurrences = tree.levels(nodes, max_depth=max_depth)
-    n = occurrences.count()
-    staged = joins.attach_nodes(facts, occurrences, small_rows=n)
+    staged = joins.attach_nodes(facts, occurrences)
     return staged.select(*schemas.STAGED_COLUMNS)
 
 

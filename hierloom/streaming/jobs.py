@@ -120,7 +120,7 @@ def stream_enrich(spark: SparkSession, source: str, nodes: DataFrame, out_dir: s
     facts = stages.validated_facts(landed_lines(spark, source, files_per_batch))
     if occurrences is None:
         occurrences = spark.createDataFrame([], "node_id bigint, parent_id bigint, location string, depth int")
-    staged = joins.attach_nodes(facts, occurrences, small_rows=occurrences.count()).select(*schemas.STAGED_COLUMNS)
+    staged = joins.attach_nodes(facts, occurrences).select(*schemas.STAGED_COLUMNS)
     _append_files(staged, out_dir, checkpoint, schemas.PARTITION_COL)
     return stages.read_staged(spark, out_dir)
 

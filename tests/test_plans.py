@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hierloom.operators.joins import sized_join
 from hierloom.plans import stages
 from hierloom.sinks import write_partitioned
 from hierloom.sources import read_fact_lines, read_location_nodes
@@ -33,3 +34,10 @@ def test_small_tree_is_broadcast(spark, small_dir):
     plan = plan_of(staged)
     assert "BroadcastHashJoin" in plan
     assert plan.count("FileScan parquet") - plan.count("location_nodes") >= 1
+
+
+def test_few_but_wide_rows_are_not_broadcast(spark):
+    facts = spark.range(100).withColumnRenamed("id", "node_key")
+    wide = spark.range(20).selectExpr("id AS node_key", "repeat('x', 1000) AS path")
+    assert "ResolvedHint (strategy=broadcast)" in sized_join(facts, wide, "node_key", max_bytes=30_000)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in sized_join(facts, wide, "node_key", max_bytes=10_000)._jdf.queryExecution().analyzed().toString()

@@ -6,7 +6,8 @@ import pytest
 from conftest import rows_of_spark
 from pyspark.sql import functions as F
 
-from hierloom.plans import pipeline, reports
+from hierloom import schemas
+from hierloom.plans import pipeline, reports, stages
 from hierloom.sources import read_fact_lines
 from hierloom.streaming import jobs
 
@@ -57,6 +58,15 @@ def test_incremental_refresh_equals_full_join(spark, small_dir, landing, tmp_pat
                                    str(tmp_path / "ckpt"), files_per_batch=2)
     want = bag(pipeline.enrich_facts(spark, small_dir))
     assert bag(got) == want
-    # Nothing landed since: an idle run after a restart changes nothing.
-    again = jobs.incremental_refresh(spark, landing, nodes, str(tmp_path / "validated"), str(tmp_path / "staged"), str(tmp_path / "ckpt"))
-    assert bag(again) == want
+
+
+def test_idle_refresh_changes_nothing(spark, small_dir, tmp_path):
+    lines = read_fact_lines(spark, small_dir).where("loaded_at >= '2024-01-07 08:00:00' AND loaded_at < '2024-01-07 10:00:00'")
+    lines.repartitionByRange(2, "loaded_at").write.parquet(str(tmp_path / "landing"))
+    nodes = spark.read.parquet(f"{small_dir}/location_nodes.parquet")
+    want = bag(stages.staged_facts(stages.validated_facts(lines), nodes))
+    assert want
+    for _ in range(2):
+        got = jobs.incremental_refresh(spark, str(tmp_path / "landing"), nodes, str(tmp_path / "validated"),
+                                       str(tmp_path / "staged"), str(tmp_path / "ckpt"), files_per_batch=1)
+        assert bag(got.select(*schemas.STAGED_COLUMNS)) == want
