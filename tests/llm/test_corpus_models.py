@@ -122,6 +122,26 @@ def test_license_notices_are_found(spark, corpus):
     assert len(found) == len(corpus) + len(rows)
 
 
+def test_licenses_in_other_phrasings_and_wrapped_lines(spark, corpus):
+    # Made-up documents around common ways to name a licence, none of them a training sentence.
+    cases = [
+        ("Licensed under the MIT License.", ["MIT"]), ("MIT License", ["MIT"]), ("Distributed under the terms of the MIT licence", ["MIT"]),
+        ("Licensed under CC BY-SA 3.0", ["CC-BY-SA"]), ("Licensed under CC BY 3.0", ["CC-BY"]), ("Text is available under CC BY-NC-SA 2.5", ["CC-BY-NC-SA"]),
+        ("Apache License 2.0", ["Apache-2.0"]), ("See http://www.apache.org/licenses/LICENSE-2.0", ["Apache-2.0"]),
+        ("# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation", ["GPL"]),
+        ("// This file is covered by the GNU Lesser General\n// Public License, version 3", ["LGPL"]),
+        ("Redistribution and use in source and binary\nforms, with or without\nmodification, are permitted", ["BSD"]),
+        ("To the extent possible the author chose CC0 1.0", ["CC0"]), ("The ISC licence applies", ["ISC"]), ("Published under the Unlicense", ["Unlicense"]),
+        ("Eclipse Public License - v 2.0", ["EPL"]), ("Dual licensed under the Apache License, Version 2.0 or the MIT license", ["Apache-2.0", "MIT"]),
+        ("Er kam mit dem Zug", []), ("Sent with a cc by mail", []), ("Released by MIT in spring", []),
+    ]
+    rows = [(1000 + i, f"some words before\n{text}") for i, (text, _) in enumerate(cases)]
+    docs = spark.createDataFrame(corpus + rows, SCHEMA)
+    found = {r.doc_id: r for r in license_scan.scan_licenses(docs, license_scan.train(docs)).collect()}
+    assert {text: found[1000 + i].licenses for i, (text, _) in enumerate(cases)} == dict(cases)
+    assert [x.line for x in found[1009].notices] == [1]
+
+
 def test_records_derived_from_a_response(spark):
     page = "<title>A &amp; B</title><script>no()</script><p>One<br>two <a href='/x'>link</a>".encode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: gzip\r\n\r\n"
