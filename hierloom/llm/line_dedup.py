@@ -51,15 +51,16 @@ def _run_names(lines: DataFrame, min_words: int) -> DataFrame:
 
     runs = lines.select("id", "key", "at", "from", "to", "ahead", "behind",
                         *(named(seed, side).alias(f"{side}{i}") for side in ("ahead", "behind") for i, seed in enumerate(SEEDS)))
-    return runs.select("id", "key", F.explode(F.array(
+    return runs.select("id", "key", F.explode(F.array_distinct(F.array(
         F.when(F.col("ahead").isNotNull(), F.struct(F.col("at").alias("from"), "to", F.col("ahead0").alias("name0"), F.col("ahead1").alias("name1"))),
-        F.when(F.col("behind").isNotNull(), F.struct("from", F.col("at").alias("to"), F.col("behind0").alias("name0"), F.col("behind1").alias("name1"))))).alias("run")
+        F.when(F.col("behind").isNotNull(), F.struct("from", F.col("at").alias("to"), F.col("behind0").alias("name0"), F.col("behind1").alias("name1")))))).alias("run")
     ).where("run IS NOT NULL").select("id", "key", "run.*")
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_words: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Delete every line in a run of at least ``min_words`` words that stands earlier, in this document or another.
 
+    With the default of one word, no line that stands earlier stays, however short it is.
     Documents are in the order of their ids, lines in the order of the text; runs are judged on the
     input. Returns the columns of ``docs``, the text without these lines, and ``lines_removed`` (with
     an underscore if taken). Lines without a word belong to the run around them and stay otherwise.

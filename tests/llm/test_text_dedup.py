@@ -66,11 +66,17 @@ def without_lines(rows, min_words):
 
 def test_lines_match_brute_force(spark, corpus):
     short = [(i, text) for i, text in corpus if len(text or "") < 20_000]
-    for min_words in (10, 3):
+    for min_words in (10, 3, 1):
         found = remove_repeated_lines(spark.createDataFrame(short, SCHEMA), min_words).collect()
         assert {r.doc_id: r.text for r in found} == without_lines(short, min_words)
 
 
+def test_short_repeated_lines_go(spark):
+    rows = [(1, "Share this\nfirst text\nHome"), (2, "Home\nsecond text\nShare this\n\nHome"), (3, "Home")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in found} == {1: (rows[0][1], 0), 2: ("second text\n", 3), 3: ("", 1)}
+
+
 def test_lines_keep_other_columns(spark):
     line = "a line of text that is long enough to count here"
     rows = [(1, line, 5), (2, f"{line}\nown", None), (None, line, 7), (3, None, 8)]
