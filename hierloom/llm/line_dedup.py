@@ -1,8 +1,8 @@
 """Delete runs of lines that stand earlier in the corpus already.
 
 The corpus is a sequence of line ids. Prefix doubling names every run of 1, 2, 4, ... lines from the
-names of its two halves, and any run by the two named runs that cover it; suffixes with equal names
-form an interval with that common prefix. A run counts as repeated from ``min_words`` words on, so
+names of its two halves, and any run by the two named runs that cover it; runs with equal names are
+copies of each other. A run counts as repeated from ``min_words`` words on, so
 each line is judged with the shortest such run that starts at it and the shortest that ends at it:
 together these cover every longer repeated run to its last line. Only the first copy stays.
 """
