@@ -136,7 +136,9 @@ def _shared_stretches(length: int):
                 start = found.start[hit] + turn * PIECE
                 stop = np.minimum(start + PIECE, found.start[hit] + found.count[hit]) + length - 1
                 text = found.text[hit]
-                part = (mix(start.astype(np.uint64) + np.uint64(at) + mix(found.run[hit])) >> np.uint64(33)).astype(np.int64) % parts
+                # From the text and the place in it alone, so that a repeated task deals alike.
+                seeds = np.array([int(x[:8], 16) for x in batch.column("digest").slice(at, len(runs)).to_pylist()], np.int64)
+                part = (mix((start - bounds[text] + (seeds[text] << 31)).astype(np.uint64)) >> np.uint64(33)).astype(np.int64) % parts
                 raw = data.tobytes()
                 for lo in range(0, len(hit), PIECE):
                     some = slice(lo, lo + PIECE)
