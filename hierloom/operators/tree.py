@@ -186,18 +186,37 @@ def ancestor_chains(tree: DataFrame, key: str = "node_id", parent: str = "parent
     return _union_all(done).withColumn("depth", F.col("depth").cast("int"))
 
 
-def descendant_pairs(chains: DataFrame) -> DataFrame:
-    """Distinct ``(node_id, desc_id, distance)`` over reached keys, self pairs included.
+def descendant_pairs(tree: DataFrame, key: str = "node_id", parent: str = "parent_id",
+                     max_depth: int = schemas.MAX_DEPTH) -> DataFrame:
+    """Every reached key with itself and each key below it: ``node_id, desc_id, distance``.
 
-    Every downward walk from a reached key is the tail of some chain, so the pairs
-    come from the positions in the chains' key paths.
+    ``distance`` is the largest number of steps between the two. Doubling as in :func:`key_depths`, over
+    distinct pairs of keys: however many chains join two keys, they are one row.
     """
-    exploded = chains.select(
-        F.posexplode("path_ids").alias("pos", "node_id"), F.col("node_id").alias("desc_id"), "depth"
+    spark = tree.sparkSession
+    reached = key_depths(tree, key, parent, max_depth).select(F.col("node_id").alias("desc")).distinct()
+    below = keyed_rows(tree, key).select(F.col(parent).alias("anc"), F.col(key).alias("desc")).distinct()
+    start = stage_frames(
+        spark, "pairs",
+        pairs=reached.select(F.col("desc").alias("anc"), "desc", F.lit(0).alias("distance")),
+        # A key below a reached one is reached itself.
+        step=below.join(reached.withColumnRenamed("desc", "anc"), "anc", "left_semi"),
     )
-    return exploded.select(
-        "node_id", "desc_id", (F.col("depth") - F.col("pos")).cast("int").alias("distance")
-    ).distinct()
+    pairs, step, span = start["pairs"], start["step"], 1
+    if pairs is None:
+        return spark.createDataFrame([], "node_id bigint, desc_id bigint, distance int")
+    while step is not None:
+        up, down = step.alias("up"), pairs.alias("down")
+        longer = up.join(down, F.col("up.desc") == F.col("down.anc")).select(
+            "up.anc", "down.desc", (F.col("down.distance") + span).alias("distance"))
+        a, b = step.alias("a"), step.alias("b")
+        got = stage_frames(
+            spark, "pairs",
+            pairs=pairs.unionByName(longer).groupBy("anc", "desc").agg(F.max("distance").alias("distance")),
+            step=a.join(b, F.col("a.desc") == F.col("b.anc")).select("a.anc", "b.desc").distinct(),
+        )
+        pairs, step, span = got["pairs"], got["step"], span * 2
+    return pairs.select(F.col("anc").alias("node_id"), F.col("desc").alias("desc_id"), F.col("distance").cast("int").alias("distance"))
 
 
 def min_cycle_lengths(tree: DataFrame, key: str = "node_id", parent: str = "parent_id",
@@ -237,3 +256,34 @@ def min_cycle_lengths(tree: DataFrame, key: str = "node_id", parent: str = "pare
     return dist.filter(F.col("src") == F.col("dst")).select(
         F.col("src").cast("bigint").alias("node_id"), F.col("d").cast("int").alias("cycle_length")
     )
+
+
+def cycle_lengths(tree: DataFrame, key: str = "node_id", parent: str = "parent_id", restrict: DataFrame | None = None) -> DataFrame:
+    """Keys on a parent cycle with the length of the shortest one: ``node_id, cycle_length``.
+
+    From a key with one parent there is one way up, so keys that meet no branch are followed by pointer
+    jumping: after enough doublings of the step, exactly the keys of plain rings are still met, and the
+    smallest key of a ring names it. That takes a row for each key and a logarithm of rounds. Only keys that
+    can come to a branch (a key with several parents) go through :func:`min_cycle_lengths`, pair by pair.
+    """
+    spark = tree.sparkSession
+    edges = tree.where(F.col(key).isNotNull() & F.col(parent).isNotNull()).select(F.col(key).alias("id"), F.col(parent).alias("up")).distinct()
+    if restrict is not None:
+        edges = edges.join(restrict.select(F.col(restrict.columns[0]).alias("id")), "id", "left_semi")
+    # A branch leads to itself and is marked; a key without edges ends the way.
+    ways = edges.groupBy("id").agg(F.min("up").alias("up"), F.count("*").alias("ways"))
+    ways = ways.select("id", F.when(F.col("ways") > 1, F.col("id")).otherwise(F.col("up")).alias("up"), (F.col("ways") > 1).alias("branch"))
+    jumps = stage_frames(spark, "rings", jumps=ways.withColumn("low", F.least("id", "up")))["jumps"]
+    if jumps is None:
+        return spark.createDataFrame([], "node_id bigint, cycle_length int")
+    for _ in range(jumps.count().bit_length()):
+        on = jumps.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("branch").alias("meets"), F.col("low").alias("lower"))
+        jumps = stage_frames(spark, "rings", jumps=jumps.join(on, "up").select(
+            "id", F.col("next").alias("up"), (F.col("branch") | F.col("meets")).alias("branch"), F.least("low", "lower").alias("low")))["jumps"]
+        if jumps is None:
+            return spark.createDataFrame([], "node_id bigint, cycle_length int")
+    met = jumps.where("NOT branch").select(F.col("up").alias("id")).distinct()
+    rings = jumps.join(met, "id", "left_semi").select("id", "low")
+    rings = rings.join(rings.groupBy("low").agg(F.count("*").cast("int").alias("cycle_length")), "low").select(F.col("id").alias("node_id"), "cycle_length")
+    branching = stage_frames(spark, "rings", keys=jumps.where("branch").select("id"))["keys"]
+    return rings if branching is None else rings.unionByName(min_cycle_lengths(tree, key, parent, branching))

@@ -1,32 +1,42 @@
-"""Late data: rebuild only the staged hours that newly landed lines touch."""
+"""Late data: rebuild only the staged hours that newly landed lines touch.
+
+Both zones keep one folder per hour, however many loads have added to it. A load first writes its hours
+whole, old rows and new ones, beside the validated zone; only then do they replace the hours there. A stop
+in between loses nothing, because the next load finishes the replacement before it begins its own.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from hierloom import schemas
 from hierloom.operators import joins, tree
-from hierloom.plans import stages
-from hierloom.session import stage_frames
-from hierloom.sinks import replace_partitions
+from hierloom.session import mark, path_exists, stage_frames
+from hierloom.sinks import replace_hours, replace_partitions, write_partitioned
+from hierloom.sources.hours import hour_names, is_hour, read_hours
 
+#: A validated fact with the load that brought it.
+LOADED_FACT = StructType([*schemas.VALIDATED_FACT.fields, StructField("load_id", IntegerType())])
 
-def in_hours(hours: DataFrame) -> Column:
-    """Condition that names the hours of ``hours`` as literals, so that a scan opens their folders only.
 
-    The hours are collected: at most one short row per hour of the window.
-    """
-    rows = hours.select(F.date_format(schemas.PARTITION_COL, "yyyy-MM-dd HH:mm:ss").alias("hour")).distinct().collect()
-    names = ", ".join(f"TIMESTAMP '{r.hour}'" for r in rows)
-    return F.expr(f"{schemas.PARTITION_COL} IN ({names})") if rows else F.lit(False)
+def in_hours(hours: DataFrame) -> Column:
+    """Condition that names the hours of ``hours`` as literals, so that a scan opens their folders only."""
+    return is_hour(hour_names(hours))
 
 
 def write_load(facts: DataFrame, load_id: int, validated_dir: str) -> None:
-    """Write one load's validated facts to its own ``(hour, load)`` folders; a retry replaces only these."""
-    (facts.withColumn("batch_id", F.lit(load_id)).hint("rebalance", schemas.PARTITION_COL)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(schemas.PARTITION_COL, "batch_id").parquet(validated_dir))
+    """Write the first load of a validated zone; later ones go through :func:`merge_load`."""
+    write_partitioned(facts.withColumn("load_id", F.lit(load_id)), validated_dir)
+
+
+def finish_load(spark: SparkSession, validated_dir: str) -> None:
+    """Replace the hours that the last load has rebuilt, unless that is done already."""
+    rebuilt = f"{validated_dir}/_rebuilt"
+    if path_exists(spark, f"{rebuilt}/_READY") and not path_exists(spark, f"{rebuilt}/_DONE"):
+        replace_partitions(spark.read.schema(LOADED_FACT).parquet(rebuilt), validated_dir)
+        mark(spark, f"{rebuilt}/_DONE")
 
 
 def merge_load(spark: SparkSession, facts: DataFrame, load_id: int, occurrences: DataFrame, validated_dir: str,
@@ -35,14 +45,23 @@ def merge_load(spark: SparkSession, facts: DataFrame, load_id: int, occurrences:
 
     Every validated row of those hours, from this load and all others, is joined to the tree's
     ``occurrences`` (see :func:`hierloom.operators.tree.levels`) and replaces the staged hour. Other
-    hours are neither read nor written. Returns the condition that selects the touched hours.
+    hours are neither listed, read nor written. A load that is repeated replaces its own rows. Returns the
+    condition that selects the touched hours.
     """
-    write_load(facts, load_id, validated_dir)
-    validated = spark.read.schema(f"{schemas.PARTITION_COL} timestamp, batch_id int").parquet(validated_dir)
-    touched = in_hours(validated.where(F.col("batch_id") == load_id))
-    rows = stages.read_validated(spark, validated_dir).where(touched)
-    replace_partitions(joins.attach_nodes(rows, occurrences).select(*schemas.STAGED_COLUMNS), staged_dir)
-    return touched
+    finish_load(spark, validated_dir)
+    facts = facts.select(*schemas.VALIDATED_COLUMNS).withColumn("load_id", F.lit(load_id)).persist()
+    try:
+        hours = hour_names(facts)
+        if hours:
+            others = read_hours(spark, validated_dir, LOADED_FACT, hours).where(F.col("load_id") != load_id)
+            facts.unionByName(others).write.mode("overwrite").parquet(f"{validated_dir}/_rebuilt")
+            mark(spark, f"{validated_dir}/_rebuilt/_READY")
+            finish_load(spark, validated_dir)
+            rows = spark.read.schema(LOADED_FACT).parquet(f"{validated_dir}/_rebuilt")
+            replace_partitions(joins.attach_nodes(rows, occurrences).select(*schemas.STAGED_COLUMNS), staged_dir)
+        return is_hour(hours)
+    finally:
+        facts.unpersist()
 
 
 def occurrence_changes(old_occurrences: DataFrame, new_occurrences: DataFrame) -> DataFrame:
@@ -89,21 +108,11 @@ def restate_tree_change(spark: SparkSession, facts: DataFrame, old_nodes: DataFr
         return spark.createDataFrame(
             [], f"{schemas.PARTITION_COL} timestamp, changed_keys bigint, rows_before bigint, rows_after bigint"
         )
-    # One row per hour of the window at most: a bounded side, broadcast.
-    in_hours = facts.join(F.broadcast(hours.select(schemas.PARTITION_COL)), schemas.PARTITION_COL, "left_semi")
-    rebuilt = joins.attach_nodes(in_hours, new_occ).select(*schemas.STAGED_COLUMNS)
-    replace_partitions(rebuilt, staged_dir)
-    # The overwrite leaves hours alone in which no fact attaches any more; empty files replace theirs.
-    emptied = stages.read_staged(spark, staged_dir).withColumn("_file", F.col("_metadata.file_path")).join(
-        F.broadcast(hours.select(schemas.PARTITION_COL)), schemas.PARTITION_COL, "left_semi"
-    ).select(schemas.PARTITION_COL, F.url_decode(F.regexp_extract("_file", "^(.*)/[^/]*$", 1)).alias("folder")).distinct().join(
-        rebuilt.select(schemas.PARTITION_COL).distinct(), schemas.PARTITION_COL, "left_anti")
-    for row in emptied.collect():
-        rebuilt.limit(0).drop(schemas.PARTITION_COL).write.mode("overwrite").parquet(row["folder"])
-    before = joins.attach_nodes(in_hours, old_occ).groupBy(schemas.PARTITION_COL).agg(F.count(F.lit(1)).alias("rows_before"))
-    after = stages.read_staged(spark, staged_dir).join(
-        F.broadcast(hours.select(schemas.PARTITION_COL)), schemas.PARTITION_COL, "left_semi"
-    ).groupBy(schemas.PARTITION_COL).agg(F.count(F.lit(1)).alias("rows_after"))
+    names = hour_names(hours)
+    touched = facts.where(is_hour(names))
+    replace_hours(joins.attach_nodes(touched, new_occ).select(*schemas.STAGED_COLUMNS), names, staged_dir)
+    before = joins.attach_nodes(touched, old_occ).groupBy(schemas.PARTITION_COL).agg(F.count(F.lit(1)).alias("rows_before"))
+    after = read_hours(spark, staged_dir, schemas.STAGED_FACT, names).groupBy(schemas.PARTITION_COL).agg(F.count(F.lit(1)).alias("rows_after"))
     return hours.join(before, schemas.PARTITION_COL, "left").join(after, schemas.PARTITION_COL, "left").select(
         schemas.PARTITION_COL,
         F.col("changed_keys").cast("bigint"),

@@ -8,8 +8,6 @@ in a fresh folder, and return what they wrote, read back.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,8 @@ from hierloom.functions.timecols import previous_day_bounds, ts_lit
 from hierloom.operators import joins, quality, tree
 from hierloom.plans import requests as req
 from hierloom.plans import stages
-from hierloom.session import apply_job_conf, fresh_dir
-from hierloom.sinks import export_csv, replace_partitions, write_partitioned, write_snapshot
+from hierloom.session import apply_job_conf, fresh_dir, stage_frames
+from hierloom.sinks import export_csv_folders, replace_partitions, write_partitioned, write_snapshot
 from hierloom.sources import read_fact_lines, read_location_nodes, read_requests, read_table, table_path
 from hierloom.sources.typed_csv import read_typed_csv
 
@@ -160,24 +158,6 @@ def request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.request_windows(read_requests(spark, data_dir))
 
 
-def _export_requests(staged: DataFrame, served: list, export_root: str) -> None:
-    """Export each served request to ``<export_root>/<save_location>`` (a relative folder)."""
-    folders = [r["save_location"].strip("/") for r in served]
-    if len(set(folders)) < len(folders):
-        raise ValueError("two requests name the same save_location")
-
-    def one(r):
-        rows = staged.filter(
-            (F.col(schemas.PARTITION_COL) >= F.lit(r["window_start"]))
-            & (F.col(schemas.PARTITION_COL) <= F.lit(r["window_end"]))
-        ).select(*stages.EXPORT_COLUMNS)
-        export_csv(rows, f"{export_root}/{r['save_location'].strip('/')}")
-
-    # Requests are independent: submit their export jobs side by side.
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(one, served))
-
-
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, join and retrieve: raw lines and tree to one CSV export per served request.
 
@@ -191,11 +171,11 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.run_enrich(spark, validated_dir, tree_dir, staged_dir)
     requests = read_requests(spark, data_dir)
     served = req.served_requests(requests)
-    # The request table is a small control table; its rows drive one export job each.
-    staged = stages.read_staged(spark, staged_dir)
-    _export_requests(staged, served.collect(), root)
-    paired = req.select_for_requests(staged, served)
-    return paired.select("request_id", *stages.EXPORT_COLUMNS)
+    paired = req.select_for_requests(stages.read_staged(spark, staged_dir), served)
+    rows = paired.select("request_id", *stages.EXPORT_COLUMNS)
+    # The request table is a small control table; all its exports go out in one write.
+    export_csv_folders(rows, {r.request_id: r.save_location for r in served.collect()}, root)
+    return rows
 
 
 def request_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,3 +280,38 @@ def load_tree_snapshot(spark: SparkSession, csv_dir: str, tree_dir: str) -> Data
     apply_job_conf(spark)
     write_snapshot(read_typed_csv(spark, csv_dir, schemas.LOCATION_NODES), tree_dir)
     return stages.read_tree_snapshot(spark, tree_dir)
+
+
+# ------------------------------------------------------------------ corrections
+
+def repair_doubled_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage all landed lines, then rebuild the hours that count a fact twice because its file landed twice."""
+    from hierloom.plans import corrections
+
+    lines, nodes = _inputs(spark, data_dir)
+    validated_dir, staged_dir = fresh_dir(spark, "validated"), fresh_dir(spark, "staged")
+    occurrences = tree.levels(nodes)
+    write_partitioned(quality.validate(lines, keep=["source_file", "line_no"]), validated_dir)
+    facts = stages.read_validated(spark, validated_dir)
+    write_partitioned(joins.attach_nodes(facts, occurrences).select(*schemas.STAGED_COLUMNS), staged_dir)
+    return corrections.repair_doubled_hours(spark, lines, validated_dir, staged_dir, occurrences)
+
+
+def refresh_stale_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every request as of its time, then export again the hours that later lines have changed."""
+    from hierloom.plans import corrections
+
+    lines, nodes = _inputs(spark, data_dir)
+    requests = read_requests(spark, data_dir)
+    served = req.served_requests(requests)
+    staged = joins.attach_nodes(quality.validate(lines, keep=["loaded_at"]), tree.levels(nodes))
+    asked = served.select("request_id", "requested_at")
+    selected = joins.sized_join(req.select_for_requests(staged, served.drop("requested_at")), asked, "request_id")
+    selected = stage_frames(spark, "selected", rows=selected.select("request_id", "requested_at", "loaded_at", *stages.EXPORT_COLUMNS))["rows"]
+    if selected is None:
+        return req.select_for_requests(staged, served).select("request_id", *stages.EXPORT_COLUMNS).where("false")
+    root = fresh_dir(spark, "exports")
+    folders = {r.request_id: r.save_location for r in served.collect()}
+    delivered = selected.where("loaded_at <= requested_at").select("request_id", *stages.EXPORT_COLUMNS)
+    export_csv_folders(delivered, folders, root)
+    return corrections.refresh_stale_exports(spark, selected, folders, root)

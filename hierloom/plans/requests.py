@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hierloom.functions.timecols import HOUR_SECONDS
-
-#: Shape of a request date: ``yyyy-MM-dd`` after trimming spaces.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+from hierloom.sources.typed_csv import DATE_PATTERN
 
 OK = "ok"
 BAD_DATE = "bad_date"
@@ -63,11 +61,11 @@ def request_windows(requests: DataFrame) -> DataFrame:
 
 
 def served_requests(requests: DataFrame) -> DataFrame:
-    """Requests whose window reads and runs forward, with their save location."""
+    """Requests whose window reads and runs forward, with their save location and time."""
     windows = request_windows(requests).filter(F.col("status") == F.lit(OK))
-    locations = requests.groupBy("request_id").agg(F.first("save_location").alias("save_location"))
+    locations = requests.groupBy("request_id").agg(F.first("save_location").alias("save_location"), F.min("requested_at").alias("requested_at"))
     return windows.join(locations, "request_id").select(
-        "request_id", "window_start", "window_end", "save_location"
+        "request_id", "window_start", "window_end", "save_location", "requested_at"
     )
 
 

@@ -422,3 +422,50 @@ SELECT partition_time, count(DISTINCT floor(epoch(loaded_at) / 3600)) AS loads,
        min(loaded_at) AS first_load, max(loaded_at) AS last_load,
        count(DISTINCT floor(epoch(loaded_at) / 3600)) - 1 AS rebuilds
 FROM passing GROUP BY partition_time"""
+
+# Landed lines that count once: no file that was sent again, one copy of each line.
+_SINGLE_LINES = """(SELECT DISTINCT source_file, line_no, loaded_at, line FROM fact_lines WHERE source_file NOT IN
+  (SELECT regexp_replace(source_file, '_resend\\.csv$', '.csv') FROM fact_lines WHERE ends_with(source_file, '_resend.csv')))"""
+
+REPAIRED_HOURS = f"""WITH RECURSIVE
+kept AS (WITH {_validate_ctes(_SINGLE_LINES)} SELECT * FROM passing),
+doubled AS (
+  WITH {_VALIDATE_CTES},
+  copies AS (SELECT source_file, line_no, partition_time, count(*) AS n FROM passing GROUP BY ALL)
+  SELECT DISTINCT partition_time FROM copies c
+  WHERE n > 1 OR NOT EXISTS (SELECT 1 FROM kept k WHERE k.source_file = c.source_file AND k.line_no = c.line_no)
+),
+validated AS (SELECT node_key, notional, event_time, partition_time FROM kept), {_LEVELS_CTES}
+SELECT * FROM staged WHERE partition_time IN (SELECT partition_time FROM doubled)"""
+
+STALE_EXPORT_ROWS = f"""WITH RECURSIVE {_VALIDATE_CTES}, {_LEVELS_CTES}, {_REQUEST_CTES},
+selected AS (
+  SELECT w.request_id, p.node_key, p.notional, p.event_time, l.location, p.partition_time,
+         p.loaded_at > (SELECT min(requested_at) FROM retrieval_requests r WHERE r.request_id = w.request_id) AS late
+  FROM passing p JOIN levels l ON p.node_key = l.node_id
+  JOIN windows w ON p.partition_time BETWEEN w.window_start AND w.window_end
+)
+SELECT request_id, node_key, notional, event_time, location, partition_time FROM selected
+WHERE (request_id, partition_time) IN (SELECT (request_id, partition_time) FROM selected WHERE late)"""
+
+
+def _roots_of(table: str) -> str:
+    """Distinct (node_id, root_id) over the keys that a root of ``table`` reaches."""
+    return f"""SELECT node_id, node_id AS root_id FROM {table} WHERE node_id IS NOT NULL AND parent_id IS NULL
+  UNION
+  SELECT n.node_id, r.root_id FROM {table} n JOIN {{name}} r ON n.parent_id = r.node_id WHERE n.node_id IS NOT NULL"""
+
+
+REORGANISED_ROOTS = f"""WITH RECURSIVE {_VALIDATE_CTES},
+before(node_id, root_id) AS ({_roots_of("location_nodes_previous").format(name="before")}),
+after(node_id, root_id) AS ({_roots_of("location_nodes").format(name="after")}),
+shares AS (
+  SELECT coalesce(b.root_id, a.root_id) AS root_id, b.root_id IS NOT NULL AS was, a.root_id IS NOT NULL AS now,
+         CASE WHEN isnan(v.notional) THEN NULL ELSE v.notional::DOUBLE END AS amount
+  FROM before b FULL JOIN after a ON b.node_id = a.node_id AND b.root_id = a.root_id
+  JOIN validated v ON v.node_key = coalesce(b.node_id, a.node_id)
+)
+SELECT root_id, count(*) FILTER (WHERE was) AS facts_before, count(*) FILTER (WHERE now) AS facts_after,
+       count(*) FILTER (WHERE now AND NOT was) AS facts_in, count(*) FILTER (WHERE was AND NOT now) AS facts_out,
+       coalesce(sum(amount) FILTER (WHERE was), 0) AS notional_before, coalesce(sum(amount) FILTER (WHERE now), 0) AS notional_after
+FROM shares GROUP BY root_id"""

@@ -17,7 +17,7 @@ from hierloom import schemas
 from hierloom.functions.timecols import in_window
 from hierloom.operators import joins, quality, tree
 from hierloom.sinks import export_csv, write_partitioned, write_snapshot
-from hierloom.sources import read_table
+from hierloom.sources import read_snapshot, read_table
 
 
 def validated_facts(lines: DataFrame, as_of=schemas.AS_OF, window_start=schemas.WINDOW_START,
@@ -65,7 +65,7 @@ def read_validated(spark: SparkSession, validated_dir: str) -> DataFrame:
 
 
 def read_tree_snapshot(spark: SparkSession, tree_dir: str) -> DataFrame:
-    return read_table(spark, tree_dir, schemas.LOCATION_NODES)
+    return read_snapshot(spark, tree_dir, schemas.LOCATION_NODES)
 
 
 def read_staged(spark: SparkSession, staged_dir: str) -> DataFrame:

@@ -67,9 +67,9 @@ def node_root_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reached key: number of distinct descendant keys and the height of its subtree."""
-    pairs = tree.descendant_pairs(_chains(_nodes(spark, data_dir)))
+    pairs = tree.descendant_pairs(_nodes(spark, data_dir))
     return pairs.groupBy("node_id").agg(
-        F.count_distinct(F.when(F.col("distance") > 0, F.col("desc_id"))).alias("descendants"),
+        F.count_if(F.col("distance") > 0).alias("descendants"),
         F.max("distance").cast("int").alias("height"),
     )
 
@@ -77,7 +77,7 @@ def subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def subtree_notional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reached key: facts and notional of the key and everything below it, each fact once."""
     nodes = _nodes(spark, data_dir)
-    pairs = tree.descendant_pairs(_chains(nodes)).select("node_id", "desc_id").distinct()
+    pairs = tree.descendant_pairs(nodes).select("node_id", "desc_id")
     per_key = fact_groups(_facts(spark, data_dir), ["node_key"]).withColumnRenamed("node_key", "desc_id")
     rolled = pairs.join(per_key, "desc_id", "left")
     out = rolled.groupBy("node_id").agg(
@@ -87,6 +87,29 @@ def subtree_notional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def tree_reorg_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per root: its facts and notional under the previous tree and the current one, and the facts it won and lost.
+
+    Facts are added up per node key before they meet the roots, so a hot key is one row for each root.
+    """
+    previous = read_table(spark, table_path(data_dir, "location_nodes_previous"), schemas.LOCATION_NODES)
+    before = _key_roots(previous).withColumn("was", F.lit(True))
+    after = _key_roots(_nodes(spark, data_dir)).withColumn("now", F.lit(True))
+    both = before.join(after, ["node_id", "root_id"], "full").withColumns(
+        {c: F.coalesce(c, F.lit(False)) for c in ("was", "now")})
+    per_key = fact_groups(_facts(spark, data_dir), ["node_key"]).withColumnRenamed("node_key", "node_id")
+    total = lambda value, when, zero: F.coalesce(F.sum(F.when(when, F.col(value))), F.lit(zero))
+    was, now = F.col("was"), F.col("now")
+    return both.join(per_key, "node_id").groupBy("root_id").agg(
+        total("facts", was, 0).alias("facts_before"),
+        total("facts", now, 0).alias("facts_after"),
+        total("facts", now & ~was, 0).alias("facts_in"),
+        total("facts", was & ~now, 0).alias("facts_out"),
+        total("notional_sum", was, 0.0).alias("notional_before"),
+        total("notional_sum", now, 0.0).alias("notional_after"),
+    )
+
+
 def tree_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per depth: occurrences, distinct keys and leaves (keys that parent no row)."""
     nodes = _nodes(spark, data_dir)
@@ -127,9 +150,9 @@ def cycle_members(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         reached = tree.key_depths(nodes).select("node_id").distinct()
     except tree.TreeDepthError:
-        return tree.min_cycle_lengths(nodes)
+        return tree.cycle_lengths(nodes)
     unreached = tree.keyed_rows(nodes).select("node_id").distinct().join(reached, "node_id", "left_anti")
-    return tree.min_cycle_lengths(nodes, restrict=unreached)
+    return tree.cycle_lengths(nodes, restrict=unreached)
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,6 +106,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file that tells later runs how far a job has come."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder in the shared checkpoint folder for intermediate tables of one job."""
     return f"{checkpoint_dir(spark).rstrip('/')}/hierloom-{name}-{uuid.uuid4().hex}"

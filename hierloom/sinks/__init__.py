@@ -2,9 +2,13 @@
 
 from hierloom.sinks.writers import (
     export_csv,
+    export_csv_folders,
+    replace_export_hours,
+    replace_hours,
     replace_partitions,
     write_partitioned,
     write_snapshot,
 )
 
-__all__ = ["export_csv", "replace_partitions", "write_partitioned", "write_snapshot"]
+__all__ = ["export_csv", "export_csv_folders", "replace_export_hours", "replace_hours", "replace_partitions",
+           "write_partitioned", "write_snapshot"]

@@ -7,9 +7,15 @@ tiny ones, instead of one task per hour or thousands of small files.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from hierloom import schemas
+from hierloom.session import mark, path_exists
+from hierloom.sources.hours import hour_folder, hour_names
+from hierloom.sources.tables import SLOTS, VERSION_MARK, current_snapshot
 
 
 def _rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
@@ -40,9 +46,34 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str = schemas.PA
     write_partitioned(df, path, partition_col, mode="overwrite")
 
 
+def replace_hours(df: DataFrame, hours: list[str], path: str) -> None:
+    """Replace each of ``hours`` by its rows in ``df``; an hour without rows there has none afterwards.
+
+    All hours with rows go out in one write. It leaves the other ones alone, so those that the zone holds
+    are overwritten without rows, side by side.
+    """
+    df = df.persist()
+    try:
+        replace_partitions(df, path)
+        gone = [f for f in (hour_folder(path, h) for h in sorted(set(hours) - set(hour_names(df)))) if path_exists(df.sparkSession, f)]
+        empty = df.sparkSession.createDataFrame([], df.drop(schemas.PARTITION_COL).schema)
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(lambda folder: empty.write.mode("overwrite").parquet(folder), gone))
+    finally:
+        df.unpersist()
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Write an unpartitioned Parquet snapshot that replaces the previous one whole."""
-    df.write.mode("overwrite").parquet(path)
+    """Write an unpartitioned Parquet snapshot that replaces the previous one whole.
+
+    Two slots take turns. The new snapshot overwrites the older one and counts from the moment its version
+    is marked, so readers find the previous snapshot until then, also if the write fails halfway.
+    """
+    spark = df.sparkSession
+    version, slot = current_snapshot(spark, path)
+    target = [f"{path}/{name}" for name in SLOTS if f"{path}/{name}" != slot][0]
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target)
+    mark(spark, f"{target}/{VERSION_MARK}{version + 1}")
 
 
 def export_csv(df: DataFrame, path: str, partition_col: str = schemas.PARTITION_COL,
@@ -55,10 +86,43 @@ def export_csv(df: DataFrame, path: str, partition_col: str = schemas.PARTITION_
     with a backslash). Timestamps default to millisecond precision; pass
     ``timestamp_format`` to keep more. The whole export folder is replaced.
     """
-    out = df.withColumnRenamed(partition_col, folder_col)
-    writer = out.hint("rebalance", folder_col).write.mode("overwrite").option("header", "false")
     # Static overwrite: a reused export folder must not keep hours of an earlier request.
-    writer = writer.option("partitionOverwriteMode", "static")
-    if timestamp_format:
-        writer = writer.option("timestampFormat", timestamp_format)
-    writer.partitionBy(folder_col).csv(path)
+    _csv_writer(df, partition_col, folder_col, timestamp_format).option("partitionOverwriteMode", "static").partitionBy(folder_col).csv(path)
+
+
+def _csv_writer(df: DataFrame, partition_col: str, folder_col: str, timestamp_format: str | None = None, *more: str):
+    out = df.withColumnRenamed(partition_col, folder_col)
+    writer = out.hint("rebalance", *more, folder_col).write.mode("overwrite").option("header", "false")
+    return writer.option("timestampFormat", timestamp_format) if timestamp_format else writer
+
+
+def replace_export_hours(df: DataFrame, path: str, partition_col: str = schemas.PARTITION_COL,
+                         folder_col: str = schemas.EXPORT_PARTITION_COL) -> None:
+    """Write the hours of ``df`` into an existing CSV export; other hour folders keep their files."""
+    _csv_writer(df, partition_col, folder_col).option("partitionOverwriteMode", "dynamic").partitionBy(folder_col).csv(path)
+
+
+def export_csv_folders(df: DataFrame, folders: dict[int, str], root: str, id_col: str = "request_id",
+                       partition_col: str = schemas.PARTITION_COL, folder_col: str = schemas.EXPORT_PARTITION_COL) -> None:
+    """Export the rows of many ids as CSV in one write, then give each id's part its own folder.
+
+    ``folders`` maps each id to a folder below ``root`` that does not exist yet; an id without rows gets an
+    empty one. Text and hour folders are those of :func:`export_csv`.
+    """
+    spark = df.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    paths = {i: f"{root}/{folder.strip('/')}" for i, folder in folders.items()}
+    if len(set(paths.values())) < len(paths):
+        raise ValueError("two exports name the same folder")
+    if taken := [p for p in paths.values() if path_exists(spark, p)]:
+        raise FileExistsError(f"an export is there already: {taken[0]}")
+    parts = f"{root}/_parts-{uuid.uuid4().hex}"
+    _csv_writer(df, partition_col, folder_col, None, id_col).partitionBy(id_col, folder_col).csv(parts)
+    for i, path in paths.items():
+        source, target = jvm.org.apache.hadoop.fs.Path(f"{parts}/{id_col}={i}"), jvm.org.apache.hadoop.fs.Path(path)
+        fs = target.getFileSystem(conf)
+        fs.mkdirs(target.getParent() if fs.exists(source) else target)
+        if fs.exists(source) and not fs.rename(source, target):
+            raise OSError(f"could not move an export to {path}")
+    rest = jvm.org.apache.hadoop.fs.Path(parts)
+    rest.getFileSystem(conf).delete(rest, True)

@@ -5,6 +5,7 @@ from hierloom.sources.tables import (
     read_fact_lines,
     read_location_nodes,
     read_requests,
+    read_snapshot,
     read_table,
     table_path,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "read_fact_lines",
     "read_location_nodes",
     "read_requests",
+    "read_snapshot",
     "read_table",
     "table_path",
 ]

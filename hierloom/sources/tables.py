@@ -14,6 +14,30 @@ from pyspark.sql.types import StructType
 from hierloom import schemas
 
 
+#: Folders in which snapshots of a table take turns, and the file that gives a finished one its version.
+SLOTS = ("even", "odd")
+VERSION_MARK = "_VERSION-"
+
+
+def current_snapshot(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """Version and folder of the newest finished snapshot below ``path``; ``(0, None)`` if there is none."""
+    found = []
+    for slot in SLOTS:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{slot}")
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        found += [(int(n[len(VERSION_MARK):]), f"{path}/{slot}") for n in names if n.startswith(VERSION_MARK)]
+    return max(found, default=(0, None))
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The newest finished snapshot of a table that :func:`hierloom.sinks.write_snapshot` keeps."""
+    folder = current_snapshot(spark, path)[1]
+    if folder is None:
+        raise FileNotFoundError(f"no finished snapshot in {path}")
+    return read_table(spark, folder, schema)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

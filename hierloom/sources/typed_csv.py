@@ -8,10 +8,14 @@ from pyspark.sql.types import StructField, StructType
 
 from hierloom.functions.parsing import DECIMAL_PATTERN, EVENT_TIME_PATTERN, INTEGER_PATTERN
 
+#: Dates are read as ``yyyy-MM-dd`` only.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
 #: Shape that a field's text must have, by declared type; other types only have to cast.
 SHAPES = {
     "tinyint": INTEGER_PATTERN, "smallint": INTEGER_PATTERN, "int": INTEGER_PATTERN, "bigint": INTEGER_PATTERN,
     "float": DECIMAL_PATTERN, "double": DECIMAL_PATTERN, "timestamp": EVENT_TIME_PATTERN,
+    "date": DATE_PATTERN,
 }
 
 

@@ -19,8 +19,10 @@ hour is ever closed.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from hierloom import schemas
 from hierloom.functions import parsing
@@ -125,14 +127,38 @@ def stream_enrich(spark: SparkSession, source: str, nodes: DataFrame, out_dir: s
     return stages.read_staged(spark, out_dir)
 
 
+def joined_ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges ``first..last`` in order, those that touch or overlap as one."""
+    order = np.argsort(first, kind="stable")
+    first, last = first[order], np.maximum.accumulate(last[order])
+    new = np.r_[True, first[1:] > last[:-1] + 1][:len(first)]
+    return first[new], last[np.r_[np.flatnonzero(new)[1:], len(last)][:new.sum()] - 1]
+
+
+def _unseen_lines(key, frames, state: GroupState):
+    """Lines of one file whose numbers are in no range of the state, each number once."""
+    first, last = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
+    for lines in frames:
+        lines = lines.drop_duplicates("line_no")
+        number = lines["line_no"].to_numpy()
+        at = np.searchsorted(first, number, "right") - 1
+        seen = (at >= 0) & (number <= last[at]) if len(first) else np.zeros(len(number), bool)
+        fresh = number[~seen]
+        first, last = joined_ranges(np.r_[first, fresh], np.r_[last, fresh])
+        yield lines[~seen]
+    state.update((first.tolist(), last.tolist()))
+
+
 def stream_landing_dedup(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                          files_per_batch: int | None = None) -> DataFrame:
     """Pass each landed (file, line number) once, even when its file is ingested again.
 
-    Seen keys are kept in the checkpointed state store, so they survive restarts.
+    What has passed is kept in the checkpointed state store, so it survives restarts: for each file the
+    ranges of its line numbers, so that the state grows with the files and not with their lines.
     """
     _session(spark)
-    lines = landed_lines(spark, source, files_per_batch).dropDuplicates(["source_file", "line_no"])
+    lines = landed_lines(spark, source, files_per_batch).groupBy("source_file").applyInPandasWithState(
+        _unseen_lines, schemas.FACT_LINES, "first array<int>, last array<int>", "append", "NoTimeout")
     _append_files(lines, out_dir, checkpoint)
     return spark.read.schema(schemas.FACT_LINES).parquet(out_dir)
 
@@ -230,9 +256,8 @@ def incremental_refresh(spark: SparkSession, source: str, nodes: DataFrame, vali
     """Keep the validated and staged tables current as fact files land.
 
     Each micro-batch is one load (see :func:`hierloom.plans.incremental.merge_load`): its
-    validated rows overwrite their own ``(hour, batch)`` folders, so a retried batch
-    replaces only its own output, and the staged hours it touches are rebuilt from every
-    validated row in them. Late lines are thus merged with the rows
+    rows join those of their hours in the validated table, where a retried batch replaces
+    only its own, and the staged hours it touches are rebuilt from every validated row in them. Late lines are thus merged with the rows
     already in their hour. An idle run processes no batch and changes nothing.
     Returns the staged table read back (``available_now``) or the running query.
     """

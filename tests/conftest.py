@@ -12,7 +12,7 @@ import pytest
 
 from hierloom.session import local_session
 
-TABLES = ("fact_lines", "location_nodes", "retrieval_requests")
+TABLES = ("fact_lines", "location_nodes", "location_nodes_previous", "retrieval_requests")
 
 
 def data_root() -> str:

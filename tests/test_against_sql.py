@@ -64,6 +64,9 @@ CASES = [
     (streams.stream_validate_facts, sql.VALIDATED_FACTS),
     (streams.stream_enrich_facts, sql.STAGED_FACTS),
     (streams.hourly_incremental_refresh, sql.STAGED_FACTS),
+    (pipeline.repair_doubled_hours, sql.REPAIRED_HOURS),
+    (pipeline.refresh_stale_exports, sql.STALE_EXPORT_ROWS),
+    (treereports.tree_reorg_impact, sql.REORGANISED_ROOTS),
 ]
 
 

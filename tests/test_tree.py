@@ -120,10 +120,20 @@ def test_cycle_lengths(spark):
     assert got == brute_cycles(rows)
 
 
+def test_rings_and_branches(spark):
+    ring = [(1000 + i, 1000 + (i + 1) % 300, "ring") for i in range(300)]
+    rows = random_forest(4) + ring + [(1500, 1003, "tail"), (1501, 1500, "tail"), (7000, 7000, "self"), (7001, 7000, "tail")]
+    rows += [(8000, 8001, "x"), (8001, 8002, "x"), (8002, 8000, "x"), (8001, 8000, "x"), (8003, 8001, "tail"), (None, 8000, "x"), (8005, None, "top")]
+    got = {r.node_id: r.cycle_length for r in tree.cycle_lengths(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == brute_cycles(rows) and got[1000] == 300 and got[8001] == 2 and got[8002] == 3
+    assert tree.cycle_lengths(spark.createDataFrame([], SCHEMA)).count() == 0
+    assert tree.cycle_lengths(spark.createDataFrame([(1, None, "a"), (2, 1, "b")], SCHEMA)).count() == 0
+
+
 def test_descendants(spark):
     rows = random_forest(5)
     df = spark.createDataFrame(rows, SCHEMA)
-    pairs = {(r.node_id, r.desc_id) for r in tree.descendant_pairs(tree.ancestor_chains(df)).collect()
+    pairs = {(r.node_id, r.desc_id) for r in tree.descendant_pairs(df).collect()
              if r.distance > 0}
     reached = {rows[i][0] for i, _ in brute_levels(rows)}
     children = defaultdict(set)
@@ -141,6 +151,19 @@ def test_descendants(spark):
     assert pairs == want
 
 
+def test_doubled_levels_stay_small(spark):
+    """Two equal rows on each of 20 levels give a million chains, but few pairs of keys."""
+    rows = [(i, i - 1 if i else None, "x") for i in range(20) for _ in range(2)]
+    got = {(r.node_id, r.desc_id): r.distance for r in tree.descendant_pairs(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {(a, b): b - a for a in range(20) for b in range(a, 20)}
+
+
+def test_longest_way_down_counts(spark):
+    rows = [(1, None, "a"), (2, 1, "b"), (3, 2, "c"), (3, 1, "c"), (4, 3, "d"), (9, 9, "loop")]
+    got = {(r.node_id, r.desc_id): r.distance for r in tree.descendant_pairs(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[1, 4] == 3 and got[1, 3] == 2 and (9, 9) not in got
+
+
 def test_snapshot_changes(spark):
     old = [(1, None, "a"), (2, 1, "b"), (2, 1, "b"), (3, 1, "c"), (4, 1, None), (None, 1, "x"), (6, 1, "f")]
     new = [(1, None, "a"), (2, 1, "b"), (3, 2, "c"), (4, 1, "d"), (5, 1, "e"), (7, None, None)]
