@@ -2,10 +2,12 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from made_up_corpus import made_up_corpus
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -78,8 +80,7 @@ def vocabulary():
 
 def test_token_ids_match_the_tokenizer(vocabulary):
     rng, tokenizer, encoder = random.Random(1), Tokenizer.from_str(vocabulary), packing.Encoder(vocabulary)
-    tokenizer.encode_special_tokens = True
-    texts = ["", " ", "a  b", " a ", "don't 's", "x <|endoftext|> y", "\n a\n\n b", *("".join(rng.choices(" \n\t.,ab1'é日 s!½", k=20)) for _ in range(2000))]
+    texts = ["<|endoftext|>", "a <|endoftext|>  b<|endoftext|><|endoftext|> ", "", " ", "a  b", " a ", "don't 's", "x <|endoftext|> y", "\n a\n\n b", *("".join(rng.choices(" \n\t.,ab1'é日 s!½", k=20)) for _ in range(2000))]
     assert [np.frombuffer(encoder.ids(x), "<u4").tolist() for x in texts] == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
 
 
@@ -113,6 +114,17 @@ def test_mix_reaches_target_shares(spark):
     assert mixing.mix_sources(docs.limit(0), mixing.source_rates(docs.limit(0))).count() == 0
 
 
+def test_copies_are_poisson_distributed_at_any_rate(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2000, "high").otherwise("low").alias("source"), F.lit(1).alias("_mix"))
+    rates = spark.createDataFrame([("high", 75.0), ("low", 2.5)], "source string, rate double")
+    mixed = mixing.mix_sources(docs, rates)
+    assert mixed.columns == ["doc_id", "source", "_mix", "copy", "rate"]
+    for source, rate in (("high", 75.0), ("low", 2.5)):
+        times = [r["count"] for r in mixed.where(F.col("source") == source).groupBy("doc_id").count().collect()]
+        times += [0] * (2000 - len(times))
+        assert np.mean(times) == pytest.approx(rate, rel=0.05) and np.var(times) == pytest.approx(rate, rel=0.15)
+
+
 def test_license_notices_are_found(spark, corpus):
     rows = [(1000 + i, f"some words before\n{notices[0]}") for i, notices in enumerate(license_scan.NOTICES.values())]
     rows += [(2000, "The license of the driver was released."), (2001, None), (2002, "")]
@@ -142,6 +154,17 @@ def test_licenses_in_other_phrasings_and_wrapped_lines(spark, corpus):
     assert [x.line for x in found[1009].notices] == [1]
 
 
+def test_classifier_decides_about_names(spark, corpus):
+    # Made-up sentences: names that are no notice, and notices whose name is in no family.
+    none = ["La voiture roule au GPL", "This file is not released under the MIT License.", "The program is not licensed under the Apache License 2.0"]
+    unknown = ["Licensed under the Artistic License 2.0.", "Released under the zlib License.", "This font is distributed under the terms of the SIL Open Font License"]
+    docs = spark.createDataFrame(corpus + [(1000 + i, f"some words before\n{text}") for i, text in enumerate(none + unknown)], SCHEMA)
+    # Trained without these sentences, of which a small corpus would hold too large a share.
+    model = license_scan.train(spark.createDataFrame(corpus, SCHEMA))
+    found = {r.doc_id: (r.licenses, r.n_unknown) for r in license_scan.scan_licenses(docs, model).collect()}
+    assert {text: found[1000 + i] for i, text in enumerate(none + unknown)} == {x: ([], 0) for x in none} | {x: ([], 1) for x in unknown}
+
+
 def test_records_derived_from_a_response(spark):
     page = "<title>A &amp; B</title><script>no()</script><p>One<br>two <a href='/x'>link</a>".encode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: gzip\r\n\r\n"
@@ -162,3 +185,25 @@ def test_records_derived_from_a_response(spark):
         made[r.warc_type] = content.decode()
     assert made["conversion"] == "A & B\nOne\ntwo link"
     assert "outlink: http://a.example/x\r\n" in made["metadata"] and f"source-block-digest: {warc_derivatives.sha1(block)}\r\n" in made["metadata"]
+
+
+def test_bodies_in_all_encodings():
+    page = b"some text " * 50
+    packed = lambda bits: (p := zlib.compressobj(wbits=bits)).compress(page) + p.flush()
+    decoded = lambda encoding, body: warc_derivatives.decoded_body({"content-encoding": encoding}, body)
+    assert decoded("gzip", packed(31) * 3 + b"\0\0") == page * 3
+    assert decoded("deflate", packed(15)) == decoded("deflate", packed(-15)) == decoded("identity", page) == page
+    assert decoded("zstd", zstandard.compress(page)) == decoded("zstd, gzip", zlib.compress(zstandard.compress(page))) == page
+    with pytest.raises(ValueError, match="br"):
+        decoded("br", page)
+
+
+def test_unclosed_tags_take_no_time():
+    for tag in ("<a ", "<p ", "<a href=", "<!-", "</p "):
+        page, start = tag * (1_000_000 // len(tag)), time.perf_counter()
+        warc_derivatives.links(page)
+        warc_derivatives.plain_text(page)
+        warc_derivatives.links(page + ">")
+        warc_derivatives.plain_text(page + ">")
+        assert time.perf_counter() - start < 5
+    assert warc_derivatives.links("<a class=x href='/a>b'>1</a><A HREF=c>2</a><a name=z>3</a><a href=\"d&amp;e\">") == ["/a>b", "c", "d&e"]
