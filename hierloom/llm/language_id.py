@@ -20,6 +20,9 @@ from hierloom.llm.staging import limit_batches, read_table
 #: Bytes compressed at once. The dictionary helps every block alike, so long texts count whole.
 BLOCK = 4096
 
+#: Parts of a language whose texts are ranked apart before the first ones of all are taken.
+PARTS = 64
+
 #: Value for texts in which no language can be seen.
 UNDETERMINED = "und"
 
@@ -29,13 +32,21 @@ def learn_dictionaries(labelled: DataFrame, max_texts: int = 240, max_bytes: int
     """A dictionary for each language, from a bounded sample of labelled texts.
 
     At most ``max_texts`` texts of each language, the first in the order of their hashes, share
-    ``max_bytes`` evenly, so that no long text fills the dictionary. Rows with a null language or a
-    blank text are left out.
+    ``max_bytes`` evenly, so that no long text fills the dictionary. A longer text gives a piece from a
+    place that its hash chooses, so that what many texts open with does not stand for the language. Rows
+    with a null language or a blank text are left out.
     """
     texts = labelled.where(F.col(lang_col).isNotNull() & (F.trim(text_col) != "")).select(
-        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("turn"), F.substring(text_col, 1, max(1, 4 * max_bytes // max_texts)).alias("text"))
-    first = Window.partitionBy("lang").orderBy("turn", "text")
-    rows = texts.dropDuplicates(["lang", "turn"]).withColumn("place", F.row_number().over(first)).where(F.col("place") <= max_texts).orderBy("lang", "place")
+        F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("turn"), F.col(text_col).alias("text"))
+    share = max(1, max_bytes // max_texts)
+    start = F.pmod("turn", F.greatest(F.length("text") - share + 1, F.lit(1))).cast("int") + 1
+    texts = texts.select("lang", "turn", F.substring("text", start, F.lit(share)).alias("text")).dropDuplicates(["lang", "turn"])
+    # Ranked by part of the language first, so that no task sees all texts of a frequent one.
+    texts = texts.withColumn("part", F.pmod("turn", F.lit(PARTS)))
+    for groups in (["lang", "part"], ["lang"]):
+        first = Window.partitionBy(*groups).orderBy("turn", "text")
+        texts = texts.withColumn("place", F.row_number().over(first)).where(F.col("place") <= max_texts)
+    rows = texts.orderBy("lang", "place")
     parts: dict[str, list[bytes]] = {}
     for row in rows.collect():
         parts.setdefault(row.lang, []).append(row.text.lower().encode())

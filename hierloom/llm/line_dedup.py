@@ -68,9 +68,10 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 1, id_col: str = "do
     that share an id are one document; rows that share only the id are ordered by a hash.
     """
     removed = free_name(docs, "lines_removed")
-    whole = docs.withColumn("_line_key", F.xxhash64(text_col))
+    key, all_lines = free_name(docs, "_line_key"), free_name(docs, "_line_all")
+    whole = docs.withColumn(key, F.xxhash64(text_col))
     lines = whole.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col("_line_key").alias("key"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
+        F.col(id_col).alias("id"), F.col(key).alias("key"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
     lines = lines.select("id", "key", "at", F.regexp_count("line", F.lit(r"[^ \t\x0B\f\r]+")).cast("long").alias("words"),
                          *(F.xxhash64(F.lit(seed), "line").alias(f"line{seed}_0") for seed in SEEDS)).where("words > 0")
     runs = staged(_run_names(lines, min_words), "line-runs")
@@ -81,13 +82,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 1, id_col: str = "do
     gone = later.select(F.col("id").alias("_line_id"), F.col("key").alias("_line_text"), F.explode(F.sequence("from", "to")).alias("at"))
     gone = staged(gone.groupBy("_line_id", "_line_text").agg(F.collect_set("at").alias("_line_gone")), "line-gone")
 
-    split = whole.withColumn("_line_all", F.split(text_col, "\n"))
+    split = whole.withColumn(all_lines, F.split(text_col, "\n"))
     # Always a merge join, so that the plan for a small input is the one for a large input.
-    marked = split.join(gone.hint("merge"), (F.col(id_col) == F.col("_line_id")) & (F.col("_line_key") == F.col("_line_text")), "left")
-    left = F.array_except(F.sequence(F.lit(0), F.size("_line_all") - 1), "_line_gone")
-    text = F.when(F.col("_line_gone").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(left, lambda i: F.col("_line_all")[i]), "\n"))
-    return marked.select(*(text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns),
-                         F.coalesce(F.array_size("_line_gone"), F.lit(0)).alias(removed))
+    marked = split.join(gone.hint("merge"), (split[id_col] == gone["_line_id"]) & (split[key] == gone["_line_text"]), "left")
+    left = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), gone["_line_gone"])
+    text = F.when(gone["_line_gone"].isNull(), split[text_col]).otherwise(F.array_join(F.transform(left, lambda i: F.col(all_lines)[i]), "\n"))
+    return marked.select(*(text.alias(c) if c == text_col else split[f"`{c}`"].alias(c) for c in docs.columns),
+                         F.coalesce(F.array_size(gone["_line_gone"]), F.lit(0)).alias(removed))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

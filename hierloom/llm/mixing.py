@@ -7,7 +7,7 @@ number comes from a hash of the document, so a rerun gives the same mix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hierloom.llm.staging import free_name, read_table, staged
@@ -15,7 +15,8 @@ from hierloom.llm.staging import free_name, read_table, staged
 #: Sources whose rates are broadcast; with more, the join shuffles.
 BROADCAST_MAX_SOURCES = 100_000
 
-#: Copies beyond this mean are given to every document alike, so that the table of the distribution stays short.
+#: Largest mean of one draw, so that the table of the distribution stays short. A higher rate is the sum of
+#: several independent draws, which is Poisson-distributed too.
 MAX_MEAN = 30
 
 #: Poisson probabilities of 0 to n copies, summed up; beyond the last the rest is below 1e-16.
@@ -53,16 +54,21 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 1, id_col: str =
     """
     copy, rate = free_name(docs, "copy"), free_name(docs, "rate")
     rates = staged(rates, "mixing-rates")
-    table = rates.where("rate > 0").withColumn("whole", F.expr(f"cast(greatest(floor(rate) - {MAX_MEAN}, 0) AS int)"))
-    table = table.withColumn("mean", F.expr("rate - whole")).select(F.col("source").alias("_mix_source"), F.struct("rate", "whole", F.expr(_CUMULATED).alias("sums")).alias("_mix"))
+    of, named, count = (free_name(docs, name) for name in ("_mix", "_mix_source", "_mix_times"))
+    table = rates.where("rate > 0").withColumn("draws", F.ceil(F.col("rate") / MAX_MEAN).cast("int")).withColumn("mean", F.expr("rate / draws"))
+    table = table.select(F.col("source").alias(named), F.struct("rate", "draws", F.expr(_CUMULATED).alias("sums")).alias(of))
     if rates.count() <= BROADCAST_MAX_SOURCES:
         table = F.broadcast(table)
-    mixed = docs.join(table, docs[source_col].eqNullSafe(table["_mix_source"]))
-    # A number from 0 to 1, the same for the same document.
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(source_col)), 11) / F.lit(float(1 << 53))
-    times = F.col("_mix.whole") + F.size(F.filter("_mix.sums", lambda x: x <= chance))
-    mixed = mixed.withColumn("_mix_times", times).where("_mix_times > 0")
-    mixed = mixed.select(*(docs[c] for c in docs.columns), F.explode(F.expr("sequence(1, _mix_times)")).alias(copy), F.col("_mix.rate").alias(rate))
+    mixed = docs.join(table, docs[source_col].eqNullSafe(table[named]))
+
+    def drawn(turn: Column) -> Column:
+        # A number from 0 to 1, the same for the same document and turn.
+        chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), turn, F.col(id_col), F.col(source_col)), 11) / F.lit(float(1 << 53))
+        return F.size(F.filter(f"{of}.sums", lambda x: x <= chance))
+
+    times = F.aggregate(F.sequence(F.lit(1), F.col(f"{of}.draws")), F.lit(0), lambda total, turn: total + drawn(turn))
+    mixed = mixed.withColumn(count, times).where(F.col(count) > 0)
+    mixed = mixed.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col(count))).alias(copy), F.col(f"{of}.rate").alias(rate))
     turn = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(source_col), F.col(copy))
     return mixed.repartition(turn).sortWithinPartitions(turn)
 

@@ -26,8 +26,9 @@ from pyspark.sql.window import Window
 
 from hierloom.llm.staging import free_name, limit_batches, read_table, staged
 
-#: Groups over which the pieces of one length are spread while they are numbered.
-SPREAD = 64
+#: Fewest groups over which the pieces of one length are spread while they are numbered, and the pieces
+#: (of all lengths) for which there is one more.
+SPREAD, PIECES_PER_GROUP = 64, 4_000_000
 
 #: Words whose tokens each Python worker remembers.
 REMEMBERED = 400_000
@@ -58,6 +59,12 @@ class Encoder(dict):
         merged = [model["vocab"]["".join(x) if isinstance(x, list) else x.replace(" ", "")] for x in model["merges"]]
         if merged != sorted(merged):
             raise ValueError("the vocabulary's merges are not in the order of their ids")
+        # Tokens that a text may spell out; they are found before the text is cut into words.
+        self.added = {x["content"]: struct.pack("<I", x["id"]) for x in added}
+        space = lambda taken: r"\s*" if taken else ""
+        longest_first = sorted(added, key=lambda x: -len(x["content"]))
+        spelled = [space(x["lstrip"]) + re.escape(x["content"]) + space(x["rstrip"]) for x in longest_first]
+        self.spelled = re.compile("|".join(spelled) or "(?!)")
         self.bpe = tiktoken.Encoding("corpus", pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
@@ -78,6 +85,13 @@ class Encoder(dict):
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def ids(self, text: str) -> bytes:
+        found, at = b"", 0
+        for token in self.spelled.finditer(text):
+            found += self.words(text[at:token.start()]) + (self.added.get(token[0]) or self.added[token[0].strip()])
+            at = token.end()
+        return found + self.words(text[at:])
+
+    def words(self, text: str) -> bytes:
         if text[:1] == " " or LOOSE_BLANK.search(text):
             return self.plain(text)
         first, *words = text.split(" ")
@@ -214,13 +228,14 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024, order: tuple[str, ...]
     """
     pieces = pieces.drop("sequence_id", "offset")
     group, rank = free_name(pieces, "_group"), free_name(pieces, "_rank")
-    grouped = pieces.withColumn(group, F.pmod(F.xxhash64(*order), F.lit(SPREAD)).cast("int"))
+    spread = SPREAD + pieces.count() // PIECES_PER_GROUP
+    grouped = pieces.withColumn(group, F.pmod(F.xxhash64(*order), F.lit(spread)).cast("int"))
     sizes = grouped.groupBy("length", group).agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
-    # At most SPREAD rows for each length up to the capacity, whatever the input.
+    # One number for each length and group, whatever a group holds.
     sizes = sizes.select("length", group, "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias(rank)).toPandas()
     places = _places(packing_plan(sizes.groupby("length")["n"].sum().to_dict(), capacity))
-    starts = np.zeros((capacity + 1, SPREAD), np.int64)
+    starts = np.zeros((capacity + 1, spread), np.int64)
     starts[sizes["length"], sizes[group]] = sizes[rank]
     key, carried = places[:, 0] << 48 | places[:, 1], pieces.columns
 

@@ -16,6 +16,7 @@ import zlib
 from urllib.parse import urljoin
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,9 @@ _HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript)\b.*?(?
 _BLOCK = re.compile(r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|head|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>", re.I)
 _TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 _BLANKS = re.compile(r"[^\S\n]+")
-_LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_ANCHOR = re.compile(r"<a\s[^>]*>", re.I)
+_HREF = re.compile(r"\bhref\s*=\s*", re.I)
+_VALUE = re.compile(r"""(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.I)
 
 
@@ -63,14 +66,50 @@ def decoded_body(fields: dict[str, str], body: bytes) -> bytes:
             parts.append(rest[:n])
             rest = rest[n + 2:]
         body = b"".join(parts)
-    if fields.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-        body = zlib.decompressobj(47).decompress(body)
+    for encoding in reversed(fields.get("content-encoding", "").lower().split(",")):
+        encoding = encoding.strip()
+        if encoding in ("gzip", "x-gzip", "deflate"):
+            body = inflated(body)
+        elif encoding == "zstd":
+            body = zstandard.ZstdDecompressor().stream_reader(body, read_across_frames=True).read()
+        elif encoding not in ("", "identity"):
+            raise ValueError(f"unknown content encoding {encoding}")
     return body
 
 
+def inflated(body: bytes) -> bytes:
+    """All members of a gzip or zlib body, or a bare deflate stream; what follows the last member is dropped."""
+    parts = []
+    while body:
+        unpack = zlib.decompressobj(47)
+        try:
+            parts.append(unpack.decompress(body))
+        except zlib.error:
+            if parts:
+                break
+            return zlib.decompressobj(-15).decompress(body)
+        body = unpack.unused_data
+    return b"".join(parts)
+
+
+def _replaced(tags: re.Pattern, text: str, by: str) -> str:
+    """Replace tags. None ends behind the last ``>``: looking for an end there would take ages."""
+    end = text.rfind(">") + 1
+    return tags.sub(by, text[:end]) + text[end:]
+
+
+def links(page: str) -> list[str]:
+    """The targets of the page's anchors, in order."""
+    found = []
+    for anchor in _ANCHOR.finditer(page, 0, page.rfind(">") + 1):
+        if (name := _HREF.search(page, *anchor.span())) and (value := _VALUE.match(page, name.end())):
+            found.append(html.unescape(value[1] or value[2] or value[3] or ""))
+    return found
+
+
 def plain_text(page: str) -> str:
     """The visible text, one line for each block."""
-    text = _TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub(" ", page)))
+    text = _replaced(_TAG, _replaced(_BLOCK, _HIDDEN.sub(" ", page), "\n"), "")
     lines = (_BLANKS.sub(" ", x).strip() for x in html.unescape(text).split("\n"))
     return "\n".join(x for x in lines if x)
 
@@ -96,9 +135,9 @@ def derive(source: bytes) -> list[tuple]:
         page = body.decode("utf-8", "replace")
 
     markup = "html" in kind or "xml" in kind
-    links = dict.fromkeys(html.unescape(a or b or c) for a, b, c in _LINK.findall(_HIDDEN.sub(" ", page))) if markup else {}
+    targets = dict.fromkeys(links(_HIDDEN.sub(" ", page))) if markup else {}
     facts = [("source-status", status), *((f"source-header-{name.lower()}", value) for name, value in http),
-             ("source-block-digest", fields.get("warc-block-digest") or sha1(block)), ("source-payload-digest", digest), *(("outlink", _absolute(uri, x)) for x in links)]
+             ("source-block-digest", fields.get("warc-block-digest") or sha1(block)), ("source-payload-digest", digest), *(("outlink", _absolute(uri, x)) for x in targets)]
     text = plain_text(page) if markup else page if kind.startswith("text/") else ""
     made = {"metadata": ("application/warc-fields", "".join(f"{a}: {_BLANKS.sub(' ', b)}\r\n" for a, b in facts).encode()),
             "conversion": ("text/plain; charset=utf-8", text.encode("utf-8", "replace"))}
@@ -133,7 +172,7 @@ def derived_records(responses: DataFrame, record_col: str = "record") -> DataFra
             if source is None:
                 raise ValueError("no record")
             return derive(source)
-        except (ValueError, zlib.error) as error:
+        except (ValueError, zlib.error, zstandard.ZstdError) as error:
             return [(*[None] * 7, str(error))]
 
     def work(batches):

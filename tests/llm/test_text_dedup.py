@@ -77,6 +77,12 @@ def test_short_repeated_lines_go(spark):
     assert {r.doc_id: (r.text, r.lines_removed) for r in found} == {1: (rows[0][1], 0), 2: ("second text\n", 3), 3: ("", 1)}
 
 
+def test_lines_keep_columns_with_clashing_names(spark):
+    rows = [(1, "a b\nc d", "x", 5), (2, "e f\na b", "y", 6)]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, _line_key string, _line_gone int"))
+    assert sorted(map(tuple, found.collect())) == [(1, "a b\nc d", "x", 5, 0), (2, "e f", "y", 6, 1)]
+
+
 def test_lines_keep_other_columns(spark):
     line = "a line of text that is long enough to count here"
     rows = [(1, line, 5), (2, f"{line}\nown", None), (None, line, 7), (3, None, 8)]
