@@ -1,60 +1,93 @@
 """Delete runs of lines that stand earlier in the corpus already.
 
-The corpus is a sequence of line ids. Prefix doubling names every run of 1, 2, 4, ... lines from the
-names of its two halves, and any run by the two named runs that cover it; runs with equal names are
-copies of each other. A run counts as repeated from ``min_words`` words on, so
-each line is judged with the shortest such run that starts at it and the shortest that ends at it:
-together these cover every longer repeated run to its last line. Only the first copy stays.
+The corpus is a sequence of lines. Prefix doubling ranks the runs of 1, 2, 4, ... lines from the ranks of their
+two halves, in the order of a suffix array; a run that stands only once drops out, so each level is smaller than
+the one before. Equal ranks are an interval of common prefixes. Between two levels the intervals are halved until
+the length that each place shares with an earlier one is exact. That gives the maximal repeated runs; of each, only
+the first copy stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from hierloom.llm.staging import free_name, read_table, staged
+from hierloom.session import stage_frames
 
-#: Two names with different seeds make 128 bits.
+#: Two hashes with different seeds make 128 bits.
 SEEDS = (11, 23)
 
+#: A place in the corpus: document, hash of its text, number of the line among those with a word.
+PLACE = ["id", "key", "p"]
 
-def _run_names(lines: DataFrame, min_words: int) -> DataFrame:
-    """(id, key, from, to, name0, name1): the runs each line is judged with."""
-    doc = Window.partitionBy("id", "key")
-    order = doc.orderBy("at")
-    lines = lines.withColumn("upto", F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    lines = lines.withColumn("before", F.col("upto") - F.col("words"))
-    ahead = doc.orderBy("before").rangeBetween(0, min_words - 1)
-    behind = doc.orderBy("upto").rangeBetween(1 - min_words, 0)
-    for side, frame in (("ahead", ahead), ("behind", behind)):
-        lines = lines.withColumn(side, F.when(F.sum("words").over(frame) >= min_words, F.count("*").over(frame)))
-    lines = lines.withColumn("to", F.max("at").over(ahead)).withColumn("from", F.min("at").over(behind))
-    levels = range(min_words.bit_length())
-    for k in levels[1:]:
-        half = 1 << (k - 1)
-        for seed in SEEDS:
-            name = f"line{seed}_{k - 1}"
-            lines = lines.withColumn(f"line{seed}_{k}", F.xxhash64(F.lit(seed), name, F.lead(name, half).over(order)))
-
-    def named(seed: int, side: str) -> Column:
-        found = F.lit(None).cast("long")
-        for n in range(1, min_words + 1):
-            k = n.bit_length() - 1
-            level = f"line{seed}_{k}"
-            if side == "ahead":
-                first, last = F.col(level), F.lead(level, n - (1 << k)).over(order)
-            else:
-                first, last = F.lag(level, n - 1).over(order), F.lag(level, (1 << k) - 1).over(order)
-            found = F.when(F.col(side) == n, F.xxhash64(F.lit(n), first, last)).otherwise(found)
-        return found
-
-    runs = lines.select("id", "key", "at", "from", "to", "ahead", "behind",
-                        *(named(seed, side).alias(f"{side}{i}") for side in ("ahead", "behind") for i, seed in enumerate(SEEDS)))
-    return runs.select("id", "key", F.explode(F.array_distinct(F.array(
-        F.when(F.col("ahead").isNotNull(), F.struct(F.col("at").alias("from"), "to", F.col("ahead0").alias("name0"), F.col("ahead1").alias("name1"))),
-        F.when(F.col("behind").isNotNull(), F.struct("from", F.col("at").alias("to"), F.col("behind0").alias("name0"), F.col("behind1").alias("name1")))))).alias("run")
-    ).where("run IS NOT NULL").select("id", "key", "run.*")
+
+def _place():
+    return F.struct(*PLACE)
+
+
+def _ranked(runs: DataFrame, names: list[str]) -> DataFrame:
+    """Runs that stand at two places or more, with their ``rank`` in the order of ``names`` and their ``first`` place."""
+    groups = runs.groupBy(*names).agg(F.min(_place()).alias("first"), F.max(_place()).alias("last")).where("first < last")
+    ranks = groups.drop("last").orderBy(*names).withColumn("rank", F.monotonically_increasing_id())
+    return runs.join(ranks.hint("merge"), names).drop(*names)
+
+
+def _levels(lines: DataFrame) -> list[DataFrame]:
+    """The repeated runs of 1, 2, 4, ... lines, by the place where they start."""
+    spark = lines.sparkSession
+    # Equal rows that share an id are one document.
+    level = stage_frames(spark, "line-ranks", runs=_ranked(lines, ["hash0", "hash1"]).dropDuplicates(PLACE))["runs"]
+    levels = []
+    while level is not None:
+        half = 1 << len(levels)
+        levels.append(level)
+        runs = level.select(*PLACE, F.col("rank").alias("head"))
+        tails = level.select("id", "key", (F.col("p") - half).alias("p"), F.col("rank").alias("tail"))
+        level = stage_frames(spark, "line-ranks", runs=_ranked(runs.join(tails.hint("merge"), PLACE), ["head", "tail"]))["runs"]
+    return levels
+
+
+def _shared_lengths(levels: list[DataFrame]) -> DataFrame:
+    """(id, key, p, length): the longest run from each place that also starts at an earlier one.
+
+    An interval holds places that share ``length`` lines, the earliest of which names it. Each step looks
+    half as far ahead as the last. Places that go on alike form an interval of their own; its first place
+    stays in the old one too, as the others do not share more with anything outside.
+    """
+    found = levels[-1].select(*PLACE, F.lit(1 << (len(levels) - 1)).alias("length"), "first")
+    for k in reversed(range(len(levels) - 1)):
+        ahead = levels[k].select("id", "key", F.col("p").alias("next"), F.col("rank").alias("then"))
+        found = found.withColumn("next", F.col("p") + F.col("length")).join(ahead.hint("merge"), ["id", "key", "next"], "left")
+        groups = found.where("then IS NOT NULL").groupBy("length", "first", "then").agg(
+            F.min(_place()).alias("inner"), F.count("*").alias("places")).where("places > 1")
+        # A key of one column is dealt anew, so that adaptive execution can split a frequent run.
+        alike = F.struct("length", "first", "then").alias("alike")
+        found = found.select(*PLACE, "length", "first", alike).join(groups.select(alike, "inner").hint("merge"), "alike", "left")
+        found = found.select(*PLACE, F.explode(F.array_compact(F.array(
+            F.when(F.col("inner").isNull() | (F.col("inner") == _place()), F.struct("length", "first")),
+            F.when(F.col("inner").isNotNull(), F.struct((F.col("length") + (1 << k)).alias("length"), F.col("inner").alias("first")))))).alias("in"))
+        longer = levels[k + 1].where(F.col("first") != _place()).select(*PLACE)
+        shorter = levels[k].join(longer.hint("merge"), PLACE, "left_anti").select(*PLACE, F.lit(1 << k).alias("length"), "first")
+        found = staged(found.select(*PLACE, "in.*").unionByName(shorter), "line-prefixes")
+    return found.where(F.col("first") != _place()).select(*PLACE, "length")
+
+
+def _later_copies(lines: DataFrame, min_words: int) -> DataFrame:
+    """(_line_id, _line_text, _line_gone): per document the numbers of the lines in runs that stand earlier."""
+    levels = _levels(lines)
+    if not levels:
+        return lines.sparkSession.createDataFrame([], "_line_id long, _line_text long, _line_gone array<int>")
+    rows = levels[0].select(*PLACE, "at", "words").join(_shared_lengths(levels).hint("merge"), PLACE, "left")
+    rows = rows.groupBy("id", "key").agg(F.sort_array(F.collect_list(F.struct("p", "at", "words", "length"))).alias("rows"))
+    # A run that begins one line after another and ends with it is a part of that one.
+    before = lambda i: F.get("rows", i - 1)
+    part = lambda x, i: F.coalesce((before(i)["p"] == x["p"] - 1) & (before(i)["length"] == x["length"] + 1), F.lit(False))
+    runs = F.transform("rows", lambda x, i: F.when(x["length"].isNotNull() & ~part(x, i), F.slice("rows", i + 1, x["length"])))
+    long_enough = lambda run: F.aggregate(run, F.lit(0).cast("long"), lambda n, x: n + x["words"]) >= min_words
+    gone = F.transform(F.filter(F.array_compact(runs), long_enough), lambda run: F.sequence(run[0]["at"], F.element_at(run, -1)["at"]))
+    return rows.select(F.col("id").alias("_line_id"), F.col("key").alias("_line_text"),
+                       F.array_distinct(F.flatten(gone)).alias("_line_gone")).where("size(_line_gone) > 0")
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -70,17 +103,12 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 1, id_col: str = "do
     removed = free_name(docs, "lines_removed")
     key, all_lines = free_name(docs, "_line_key"), free_name(docs, "_line_all")
     whole = docs.withColumn(key, F.xxhash64(text_col))
-    lines = whole.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(key).alias("key"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
-    lines = lines.select("id", "key", "at", F.regexp_count("line", F.lit(r"[^ \t\x0B\f\r]+")).cast("long").alias("words"),
-                         *(F.xxhash64(F.lit(seed), "line").alias(f"line{seed}_0") for seed in SEEDS)).where("words > 0")
-    runs = staged(_run_names(lines, min_words), "line-runs")
-    place = F.struct("id", "key", "from")
-    firsts = runs.groupBy("name0", "name1").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
-    # Stored before the join: adaptive execution splits a frequent run only where both sides are plain shuffles.
-    later = runs.join(staged(firsts, "line-firsts").hint("merge"), ["name0", "name1"]).where(place > F.col("first"))
-    gone = later.select(F.col("id").alias("_line_id"), F.col("key").alias("_line_text"), F.explode(F.sequence("from", "to")).alias("at"))
-    gone = staged(gone.groupBy("_line_id", "_line_text").agg(F.collect_set("at").alias("_line_gone")), "line-gone")
+    numbered = F.transform(F.split(text_col, "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
+    worded = F.filter(numbered, lambda x: x["line"].rlike(r"[^ \t\x0B\f\r]"))
+    lines = whole.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(key).alias("key"), F.posexplode(worded).alias("p", "x"))
+    lines = staged(lines.select(*PLACE, "x.at", F.regexp_count("x.line", F.lit(r"[^ \t\x0B\f\r]+")).cast("long").alias("words"),
+                                *(F.xxhash64(F.lit(seed), "x.line").alias(f"hash{i}") for i, seed in enumerate(SEEDS))), "lines")
+    gone = staged(_later_copies(lines, min_words), "line-gone")
 
     split = whole.withColumn(all_lines, F.split(text_col, "\n"))
     # Always a merge join, so that the plan for a small input is the one for a large input.

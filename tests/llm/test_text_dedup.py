@@ -1,5 +1,6 @@
 """Passage, line and near-duplicate removal against brute-force versions."""
 
+import random
 import re
 
 import pytest
@@ -71,6 +72,14 @@ def test_lines_match_brute_force(spark, corpus):
         assert {r.doc_id: r.text for r in found} == without_lines(short, min_words)
 
 
+def test_runs_of_few_different_lines(spark):
+    rng = random.Random(3)
+    rows = [(i, "\n".join(rng.choice(["a", "b b", "c", "", "d d d"]) for _ in range(rng.randint(0, 14)))) for i in range(25)]
+    rows += [(25, rows[4][1]), (26, "\n".join(["a"] * 21)), (27, rows[9][1] + "\nb b\n" + rows[7][1])]
+    found = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA), 6).collect()
+    assert {r.doc_id: r.text for r in found} == without_lines(rows, 6)
+
+
 def test_short_repeated_lines_go(spark):
     rows = [(1, "Share this\nfirst text\nHome"), (2, "Home\nsecond text\nShare this\n\nHome"), (3, "Home")]
     found = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
