@@ -7,6 +7,8 @@ in between loses nothing, because the next load finishes the replacement before
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -56,9 +58,13 @@ def merge_load(spark: SparkSession, facts: DataFrame, load_id: int, occurrences:
             others = read_hours(spark, validated_dir, LOADED_FACT, hours).where(F.col("load_id") != load_id)
             facts.unionByName(others).write.mode("overwrite").parquet(f"{validated_dir}/_rebuilt")
             mark(spark, f"{validated_dir}/_rebuilt/_READY")
-            finish_load(spark, validated_dir)
             rows = spark.read.schema(LOADED_FACT).parquet(f"{validated_dir}/_rebuilt")
-            replace_partitions(joins.attach_nodes(rows, occurrences).select(*schemas.STAGED_COLUMNS), staged_dir)
+            joined = joins.attach_nodes(rows, occurrences).select(*schemas.STAGED_COLUMNS)
+            # Both zones take their hours from the rebuilt rows, so neither write waits for the other.
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                writes = [pool.submit(finish_load, spark, validated_dir), pool.submit(replace_partitions, joined, staged_dir)]
+            for write in writes:
+                write.result()
         return is_hour(hours)
     finally:
         facts.unpersist()

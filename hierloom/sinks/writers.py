@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from hierloom import schemas
 from hierloom.session import mark, path_exists
-from hierloom.sources.hours import hour_folder, hour_names
+from hierloom.sources.hours import hour_folders, hour_names
 from hierloom.sources.tables import SLOTS, VERSION_MARK, current_snapshot
 
 
@@ -55,7 +55,7 @@ def replace_hours(df: DataFrame, hours: list[str], path: str) -> None:
     df = df.persist()
     try:
         replace_partitions(df, path)
-        gone = [f for f in (hour_folder(path, h) for h in sorted(set(hours) - set(hour_names(df)))) if path_exists(df.sparkSession, f)]
+        gone = hour_folders(df.sparkSession, path, sorted(set(hours) - set(hour_names(df))))
         empty = df.sparkSession.createDataFrame([], df.drop(schemas.PARTITION_COL).schema)
         with ThreadPoolExecutor(max_workers=8) as pool:
             list(pool.map(lambda folder: empty.write.mode("overwrite").parquet(folder), gone))

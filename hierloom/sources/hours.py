@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,9 +28,18 @@ def hour_folder(zone: str, name: str) -> str:
     return f"{zone}/{schemas.PARTITION_COL}={name.replace(':', '%3A')}"
 
 
+def hour_folders(spark: SparkSession, zone: str, names: list[str]) -> list[str]:
+    """The folders of those hours that the zone holds, looked up side by side."""
+    if not path_exists(spark, zone):
+        return []
+    folders = [hour_folder(zone, name) for name in names]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return [folder for folder, there in zip(folders, pool.map(lambda f: path_exists(spark, f), folders)) if there]
+
+
 def read_hours(spark: SparkSession, zone: str, schema: StructType, names: list[str]) -> DataFrame:
     """The rows of some hours of a zone; hours it does not hold give none."""
-    folders = [f for f in (hour_folder(zone, n) for n in names) if path_exists(spark, f)]
+    folders = hour_folders(spark, zone, names)
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", zone).parquet(*folders).select(schema.names)
