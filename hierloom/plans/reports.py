@@ -224,9 +224,9 @@ def resent_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     a = resend.select("resend_file", "original_file", "line_no", "line").distinct()
     b = originals.select(F.col("source_file").alias("original_file"), "line_no", "line").distinct()
     b = b.join(files.select("resend_file", "original_file"), "original_file")
-    diff = a.withColumn("in_a", F.lit(True)).join(
-        b.withColumn("in_b", F.lit(True)), ["resend_file", "original_file", "line_no", "line"], "full"
-    ).groupBy("resend_file").agg(F.count(F.when(F.col("in_a").isNull() | F.col("in_b").isNull(), 1)).alias("diff"))
+    # Grouping takes missing lines as equal, which a join would not.
+    diff = a.unionByName(b).groupBy("resend_file", "line_no", "line").agg(F.count(F.lit(1)).alias("files"))
+    diff = diff.groupBy("resend_file").agg(F.count_if(F.col("files") < 2).alias("diff"))
     out = files.join(orig_files, "original_file", "left").join(diff, "resend_file", "left")
     present = F.col("original_loaded").isNotNull()
     return out.select(
