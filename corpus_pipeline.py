@@ -41,7 +41,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece of the documents in sequences of 1024 tokens."""
+    """The tokens of the documents in pieces, each with its place in a sequence of 1024 tokens."""
     return pack_documents(docs, read_vocabulary())
 
 

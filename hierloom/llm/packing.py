@@ -27,8 +27,8 @@ from pyspark.sql.window import Window
 from hierloom.llm.staging import free_name, limit_batches, read_table, staged
 
 #: Fewest groups over which the pieces of one length are spread while they are numbered, and the pieces
-#: (of all lengths) for which there is one more.
-SPREAD, PIECES_PER_GROUP = 64, 4_000_000
+#: (of all lengths) for which there is one more. A piece carries its tokens, up to 4 KB with 1024 of them.
+SPREAD, PIECES_PER_GROUP = 64, 100_000
 
 #: Words whose tokens each Python worker remembers.
 REMEMBERED = 400_000
@@ -259,15 +259,16 @@ def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
-    """Every piece of every document with its place and the checksum of its ids.
+    """Every piece of every document with its token ids, their checksum and its place.
 
-    Rows that share a ``doc_id`` are packed as documents of their own. The ids themselves are in
-    ``tokenised_pieces``.
+    The columns are those of :func:`tokenised_pieces`, ``ids_crc32``, ``sequence_id`` and ``offset``: the ``ids``
+    of a sequence's pieces, joined by ``offset``, are its tokens. Rows that share a ``doc_id`` are packed as
+    documents of their own.
     """
-    pieces = tokenised_pieces(docs, vocabulary, end_id, capacity)
-    return place_pieces(staged(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"), capacity, ("doc_id", "piece", "ids_crc32"))
+    pieces = tokenised_pieces(docs, vocabulary, end_id, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    return place_pieces(staged(pieces, "pieces"), capacity, ("doc_id", "piece", "ids_crc32"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1024 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), read_vocabulary())
+    """All documents packed into sequences of 1024 tokens: the place of each piece and the checksum of its ids."""
+    return pack_documents(read_table(spark, data_dir, "documents"), read_vocabulary()).drop("ids")

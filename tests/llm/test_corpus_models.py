@@ -101,6 +101,14 @@ def test_packed_pieces_give_back_the_documents(spark, corpus, vocabulary):
     assert packing.pack_documents(docs.limit(0), vocabulary).count() == 0
 
 
+def test_packed_sequences_hold_their_tokens(spark, corpus, vocabulary):
+    encoder, texts = packing.Encoder(vocabulary), {}
+    for r in packing.pack_documents(spark.createDataFrame(corpus, SCHEMA), vocabulary).orderBy("doc_id", "piece").collect():
+        assert len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32
+        texts[r.doc_id] = texts.get(r.doc_id, b"") + r.ids
+    assert texts == {i: encoder.ids(text or "") + np.array([2], "<u4").tobytes() for i, text in corpus}
+
+
 def test_mix_reaches_target_shares(spark):
     rows = [(i, None if i % 10 == 0 else "big" if i % 10 < 7 else "small", i) for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, copy long")
