@@ -1,9 +1,9 @@
 """Find licence notices in documents with a trained paragraph classifier.
 
-A logistic regression over hashed words and word pairs tells the licence families from each other, from
-notices of unknown licences and from every other paragraph. It is trained on common notices, whole and in
-part, on the same with invented names and on their denials, against a bounded sample of the corpus. The
-probability a notice needs is calibrated on paragraphs kept out of training.
+A logistic regression over the words and word pairs of notices tells the licence families from each other,
+from notices of unknown licences and from every other paragraph. It is trained on common notices, whole and
+in part, on the same with invented names and on their denials, against the paragraphs of the whole corpus.
+One paragraph in three is kept out of training; on these the probability that a notice needs is calibrated.
 
 The family that the classifier sees counts if the passage also fits the family's template, which holds its
 names in all common phrasings, also across wrapped lines. What looks like a notice and fits only the
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,8 +137,8 @@ LOOKALIKES = [
 #: Probability that a family needs at least; a passage may name two licences.
 LEAST_SHARE = 0.05
 
-#: Hash buckets of the features.
-FEATURES = 1 << 15
+#: What all ordinary paragraphs together weigh in training, in examples; in a small corpus each weighs one.
+ORDINARY_WEIGHT = 2_700.0
 
 #: Characters after a line in which a name that it begins must end.
 CARRIED = 120
@@ -197,8 +197,9 @@ ANY_NOTICE = r"licen[sc]e|permission|public domain|terms of"
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """The classifier and the probability from which a paragraph without a known name counts as a notice."""
+    """The terms of notices, the classifier and the probability from which a paragraph without a known name counts as a notice."""
 
+    terms: CountVectorizerModel
     classifier: LogisticRegressionModel
     least: float
 
@@ -209,10 +210,9 @@ def _words(text: Column) -> Column:
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:
-    """Add ``features``, the hashed words and word pairs of ``line``, which ``_words`` made."""
+    """Add ``terms``, the words and word pairs of ``line``, which ``_words`` made."""
     rows = rows.withColumn("words", F.split(F.trim(F.regexp_replace("line", "[ \n]+", " ")), " "))
-    rows = NGram(n=2, inputCol="words", outputCol="pairs").transform(rows).withColumn("terms", F.concat("words", "pairs"))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(rows)
+    return NGram(n=2, inputCol="words", outputCol="pairs").transform(rows).withColumn("terms", F.concat("words", "pairs"))
 
 
 def _may_name(text: Column) -> Column:
@@ -237,40 +237,54 @@ def _passages(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.select("id", "at", F.inline(F.transform(F.array(named), parts)[0]))
 
 
-def train(docs: DataFrame, max_paragraphs: int = 4_000, text_col: str = "text") -> LicenseModel:
-    """Train on the notices and on at most ``max_paragraphs`` paragraphs of the corpus.
-
-    The sample is drawn from the first documents in the order of their hashes, without paragraphs
-    that name a licence. One in three is kept for calibration: a notice counts as certain where it is
-    likelier than not, and likelier than for 99 in 100 of these.
-    """
+def _examples(spark: SparkSession) -> DataFrame:
+    """(label, line) of the notices, their lookalikes and denials; labels count the classes from ``OTHER`` on."""
     families = (OTHER, *sorted(NOTICES), UNKNOWN)
-    turn = F.xxhash64(text_col)
-    picked = docs.where(F.trim(text_col) != "").select(turn.alias("turn")).distinct().orderBy("turn").limit(max_paragraphs // 4)
-    texts = docs.withColumn("turn", turn).join(F.broadcast(picked), "turn", "left_semi").select("turn", text_col).dropDuplicates(["turn"])
-    sample = texts.select(F.explode(F.split(text_col, "\n")).alias("line")).where("trim(line) <> ''").distinct()
-    sample = sample.orderBy(F.xxhash64("line"), "line").limit(max_paragraphs).select(_words(F.col("line")).alias("line"))
-    sample = _with_terms(sample.where(~F.col("line").rlike(ANY_NAME)))
-    sample = staged(sample.select(F.lit(0.0).alias("label"), F.lit(1.0).alias("weight"), "features", (F.xxhash64("line") % 3 == 0).alias("held")), "license-sample")
-
     # Each notice counts whole, as the scan cuts it, and as the bare name; each as much as several ordinary paragraphs.
     notices = [(i, text) for i, family in enumerate(families) for text in NOTICES.get(family, ())]
     names = [(i, name) for i, name in notices if len(name.split()) < 6 and "under" not in name and ":" not in name]
     notices += [(i, phrase.format(name)) for i, name in names for phrase in PHRASES]
     notices += [(len(families) - 1, phrase.format(name)) for name in INVENTED for phrase in PHRASES]
     notices += [(0, text) for text in LOOKALIKES + [phrase.format(name) for _, name in names for phrase in DENIALS]]
-    rows = docs.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*(F.struct(F.lit(float(i)).alias("label"), F.lit(text).alias("line")) for i, text in notices))))
+    rows = spark.range(0, 1, 1, 1).select(F.inline(F.array(*(F.struct(F.lit(float(i)).alias("label"), F.lit(text).alias("line")) for i, text in notices))))
     # The bare name in a denial is no example of anything.
     bare = F.when(F.col("label") > 0, F.regexp_extract_all("line", F.lit(f"({ANY_NAME})"), F.lit(1))).otherwise(F.array().cast("array<string>"))
     forms = F.array_union(F.array("line"), bare)
     known = rows.withColumn("line", _words(F.col("line"))).select("label", F.explode(forms).alias("line"))
-    known = known.unionByName(_passages(rows, "label", "line").select(F.col("id").alias("label"), "line"))
-    known = _with_terms(known).withColumn("weight", F.lit(3.0))
-    seen = sample.where("NOT held").drop("held").unionByName(known.select("label", "weight", "features")).coalesce(1).cache()
+    return known.unionByName(_passages(rows, "label", "line").select(F.col("id").alias("label"), "line"))
+
+
+def ordinary_paragraphs(docs: DataFrame, terms: CountVectorizerModel, text_col: str = "text") -> DataFrame:
+    """All distinct paragraphs that name no licence, by the terms they share with notices: ``features``, ``held``, ``n``.
+
+    The classifier sees nothing else of a paragraph, so those with the same terms are one row that counts
+    ``n`` of them. One paragraph in three is ``held`` out of training.
+    """
+    lines = docs.select(F.explode(F.split(text_col, "\n")).alias("line")).where("trim(line) <> ''")
+    # Filters stay above the one-row generator, so the words of a line are made once, not for each part of a condition.
+    lines = lines.select(F.inline(F.array(F.struct(F.xxhash64("line").alias("paragraph"), _words(F.col("line")).alias("line")))))
+    lines = terms.transform(_with_terms(lines.where(~(_may_name(F.col("line")) & F.col("line").rlike(ANY_NAME)))))
+    return lines.groupBy("features", (F.pmod("paragraph", F.lit(3)) == 0).alias("held")).agg(F.count_distinct("paragraph").alias("n"))
+
+
+def train(docs: DataFrame, text_col: str = "text") -> LicenseModel:
+    """Train on the notices and on all paragraphs of the corpus that name no licence.
+
+    One paragraph in three serves calibration instead: a notice counts as certain where it is likelier than
+    not, and likelier than for 99 in 100 of these.
+    """
+    examples = _with_terms(_examples(docs.sparkSession)).select("label", "terms").cache()
+    # Invented names are no terms, so that a notice of an unknown licence is known by the words around its name.
+    terms = CountVectorizer(binary=True, inputCol="terms", outputCol="features").fit(examples.where(F.col("label") <= len(NOTICES)))
+    ordinary = staged(ordinary_paragraphs(docs, terms, text_col), "license-paragraphs")
+    total = ordinary.where("NOT held").agg(F.sum("n")).first()[0] or 0
+    share = min(1.0, ORDINARY_WEIGHT / max(total, 1))
+    seen = ordinary.where("NOT held").select(F.lit(0.0).alias("label"), (F.col("n") * share).alias("weight"), "features")
+    seen = seen.unionByName(terms.transform(examples).select("label", F.lit(3.0).alias("weight"), "features"))
     model = LogisticRegression(maxIter=30, regParam=1e-4, weightCol="weight", family="multinomial").fit(seen)
-    seen.unpersist()
-    least = model.transform(sample.where("held")).agg(F.percentile(_chance(), F.lit(0.99))).first()[0]
-    return LicenseModel(model, max(0.5, least or 0.0))
+    examples.unpersist()
+    least = model.transform(ordinary.where("held")).agg(F.percentile(_chance(), F.lit(0.99), F.col("n"))).first()[0]
+    return LicenseModel(terms, model, max(0.5, least or 0.0))
 
 
 def _chance() -> Column:
@@ -287,7 +301,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id",
     lists. Rows that share an id get what all of them hold. Other columns are ignored.
     """
     # Few passages hold a name, and only these are compared with each family.
-    judged = model.classifier.transform(_with_terms(_passages(docs, id_col, text_col))).withColumn("chance", _chance())
+    judged = model.classifier.transform(model.terms.transform(_with_terms(_passages(docs, id_col, text_col)))).withColumn("chance", _chance())
     judged = judged.withColumn("sure", vector_to_array("probability"))
     seen = lambda i: F.col("sure")[i] >= F.greatest(F.col("sure")[0], F.lit(LEAST_SHARE))
     families = F.when(F.col("named"), F.array_compact(F.array(*(

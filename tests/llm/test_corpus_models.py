@@ -173,6 +173,15 @@ def test_classifier_decides_about_names(spark, corpus):
     assert {text: found[1000 + i] for i, text in enumerate(none + unknown)} == {x: ([], 0) for x in none} | {x: ([], 1) for x in unknown}
 
 
+def test_every_paragraph_counts_in_training(spark):
+    # Made-up paragraphs, more of them than any fixed number of examples would take, and copies of one.
+    docs = spark.range(10_000, 19_000).select(F.concat(F.lit("the song "), "id", F.lit("\nsame line")).alias("text"))
+    examples = license_scan._with_terms(license_scan._examples(spark))
+    terms = license_scan.CountVectorizer(binary=True, inputCol="terms", outputCol="features").fit(examples)
+    counted = license_scan.ordinary_paragraphs(docs, terms).collect()
+    assert sum(r.n for r in counted) == 9_001 and {r.held for r in counted} == {True, False} and len(counted) <= 4
+
+
 def test_records_derived_from_a_response(spark):
     page = "<title>A &amp; B</title><script>no()</script><p>One<br>two <a href='/x'>link</a>".encode()
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: gzip\r\n\r\n"
