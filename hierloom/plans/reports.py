@@ -98,14 +98,19 @@ def exact_medians(values: DataFrame) -> DataFrame:
 def notional_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts whose notional lies more than 10 MADs from the median notional of their key; both are exact."""
     facts = _validated(spark, data_dir).filter(F.col("notional").isNotNull() & ~F.isnan("notional"))
-    facts = facts.select("node_key", "event_time", "notional", F.col("notional").cast("double").alias("x"))
+    facts = facts.select("node_key", "event_time", "notional")
+    # The medians read the amounts several times; the lines are parsed once.
+    parsed = stage_frames(spark, "amounts", rows=facts)["rows"]
+    facts = (facts.limit(0) if parsed is None else parsed).withColumn("x", F.col("notional").cast("double"))
     medians = exact_medians(facts.select("node_key", "x")).where(F.col("n") >= OUTLIER_MIN_FACTS).drop("n")
     medians = stage_frames(spark, "medians", rows=medians)["rows"]
     if medians is None:
         return facts.select("node_key", "event_time", "notional", F.col("x").alias("median"), F.col("x").alias("mad")).limit(0)
     with_median = sized_join(facts, medians, "node_key").withColumn("off", F.abs(F.col("x") - F.col("median")))
     mads = exact_medians(with_median.select("node_key", F.col("off").alias("x"))).where("median > 0")
-    mads = mads.select("node_key", F.col("median").alias("mad"))
+    mads = stage_frames(spark, "mads", rows=mads.select("node_key", F.col("median").alias("mad")))["rows"]
+    if mads is None:
+        return with_median.select("node_key", "event_time", "notional", "median", F.col("x").alias("mad")).limit(0)
     flagged = sized_join(with_median, mads, "node_key").where(F.col("off") > OUTLIER_MADS * F.col("mad"))
     return flagged.select("node_key", "event_time", "notional", "median", "mad")
 

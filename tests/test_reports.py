@@ -92,3 +92,9 @@ def test_notional_quantiles_lie_near_their_rank(spark, data_dir):
             last = sum(v <= value for v in values)
             assert first <= last
             assert first - 1 - 0.01 * len(values) <= q * len(values) <= last + 0.01 * len(values)
+
+
+def test_outliers_parse_the_lines_once(spark, small_dir):
+    flagged = reports.notional_outliers(spark, small_dir)
+    assert flagged.columns == ["node_key", "event_time", "notional", "median", "mad"]
+    assert not [path for path in flagged.inputFiles() if "fact_lines" in path]
