@@ -17,25 +17,31 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_BYTES = 256 << 20
 
 
-def sized_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+def sized_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_bytes: int = BROADCAST_MAX_BYTES,
+               by: str | None = None) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it is proven small.
 
     The side is measured first (one job over a tree-sized input). Above ``max_bytes`` the
-    join is left to a shuffle, where adaptive skew handling splits hot keys.
+    join is left to a shuffle, where adaptive skew handling splits hot keys. ``by`` names
+    a column by which the rows of ``big`` lie together, as those read from a zone do by
+    hour: a broadcast keeps them so, and after a shuffle they are gathered again.
     """
     size = small.agg(F.sum(F.octet_length(F.to_json(F.struct(*small.columns))))).first()[0] or 0
-    return big.join(F.broadcast(small) if size <= max_bytes else small, on, how)
+    if size <= max_bytes:
+        return big.join(F.broadcast(small), on, how)
+    joined = big.join(small, on, how)
+    return joined.hint("rebalance", by) if by else joined
 
 
 def attach_nodes(facts: DataFrame, occurrences: DataFrame, key: str = "node_key",
-                 node_key: str = "node_id", label: str = "location") -> DataFrame:
+                 node_key: str = "node_id", label: str = "location", by: str | None = None) -> DataFrame:
     """Attach to every fact each reached occurrence of its node: label and depth.
 
     Inner equi-join on the node's own key; facts whose key no root reaches are dropped,
-    and a key reached k times gives k rows per fact.
+    and a key reached k times gives k rows per fact. ``by`` is that of :func:`sized_join`.
     """
     nodes = occurrences.select(F.col(node_key).alias(key), F.col(label), F.col("depth"))
-    return sized_join(facts, nodes, key, "inner")
+    return sized_join(facts, nodes, key, "inner", by=by)
 
 
 def level_join(facts: DataFrame, occurrences: DataFrame, depth: int, key: str = "node_key",

@@ -37,14 +37,16 @@ def _with_parse(lines: DataFrame, line_col: str, as_of=None) -> DataFrame:
     """Lines plus their parsed fields, each computed once per line.
 
     The parse is produced by a one-row generator, so filters on its output stay above
-    it instead of being pushed down with the whole parse copied into the condition.
+    it instead of being pushed down with the whole parse copied into the condition. The
+    projection below it computes what the fields share, such as the split, only once,
+    which a generator does not.
     """
     p = parsing.parsed_line(F.col(line_col))
     fields = [
         F.col("n_fields"), F.col("key_text"), F.col("amount_text"), F.col("time_text"),
         F.col("node_key"), F.col("notional"), F.col("event_time"),
     ]
-    parsed = spread(lines).select(*[F.col(c) for c in lines.columns], F.inline(F.array(p)))
+    parsed = spread(lines).withColumn("_parsed", p).select(*[F.col(c) for c in lines.columns], F.inline(F.array("_parsed")))
     if as_of is None:
         return parsed
     st = F.struct(*fields)

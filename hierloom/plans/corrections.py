@@ -16,11 +16,14 @@ from hierloom.operators import joins
 from hierloom.plans.stages import EXPORT_COLUMNS
 from hierloom.session import stage_frames
 from hierloom.sinks import replace_export_hours, replace_hours
-from hierloom.sources.hours import hour_names, read_hours
+from hierloom.sources.hours import hour_names, is_hour, read_hours
 
 #: End of the name under which a file is sent again.
 RESENT = "_resend.csv"
 
+#: A staged fact with the time its line landed.
+LANDED_FACT = StructType([schemas.FACT_LINES["loaded_at"], *schemas.STAGED_FACT.fields])
+
 #: A validated fact with the landed line it comes from.
 TRACED_FACT = StructType([*schemas.FACT_LINES.fields[:2], *schemas.VALIDATED_FACT.fields])
 
@@ -29,9 +32,12 @@ def doubled_files(lines: DataFrame) -> DataFrame:
     """Files whose lines would count twice: ``source_file, replaced``.
 
     ``replaced`` files were sent again under another name, and the later file counts in their place. The
-    others hold a line number more than once, because they were ingested again.
+    others hold a line number more than once, because they were ingested again. The line numbers of a file
+    are counted as bits, 64 to a group, so that few groups are shuffled.
     """
-    files = lines.groupBy("source_file").agg(F.count("*").alias("rows"), F.count_distinct("line_no").alias("places"))
+    bit = F.expr("shiftleft(1L, line_no & 63)")
+    blocks = lines.groupBy("source_file", F.shiftright("line_no", 6).alias("block")).agg(F.count("*").alias("rows"), F.bit_or(bit).alias("places"))
+    files = blocks.groupBy("source_file").agg(F.sum("rows").alias("rows"), F.sum(F.bit_count("places")).alias("places"))
     resent = files.where(F.col("source_file").endswith(RESENT)).select(
         F.regexp_replace("source_file", f"{RESENT}$".replace(".", r"\."), ".csv").alias("source_file"), F.lit(True).alias("replaced"))
     return files.join(resent, "source_file", "left").where("replaced OR rows > places").select(
@@ -56,30 +62,33 @@ def repair_doubled_hours(spark: SparkSession, lines: DataFrame, validated_dir: s
     surplus = suspects.groupBy(*place).agg(F.max("replaced").alias("replaced"), F.count("*").alias("copies")).where("replaced OR copies > 1")
     hours = hour_names(surplus)
     rows = joins.sized_join(read_hours(spark, validated_dir, TRACED_FACT, hours), files, "source_file", "left")
-    single = rows.where("replaced IS NULL").unionByName(rows.where("NOT replaced").dropDuplicates(["source_file", "line_no"]))
+    # The smallest of the copies, so that every evaluation finds the same one.
+    copies = rows.where("NOT replaced").groupBy("source_file", "line_no").agg(F.min(F.struct(*schemas.VALIDATED_COLUMNS)).alias("fact"))
+    single = rows.where("replaced IS NULL").select(*schemas.VALIDATED_COLUMNS).unionByName(copies.select("fact.*"))
     replace_hours(joins.attach_nodes(single, occurrences).select(*schemas.STAGED_COLUMNS), hours, staged_dir)
     return read_hours(spark, staged_dir, schemas.STAGED_FACT, hours)
 
 
-def refresh_stale_exports(spark: SparkSession, selected: DataFrame, folders: dict[int, str], export_root: str) -> DataFrame:
+def refresh_stale_exports(spark: SparkSession, selected: DataFrame, folders: dict[int, str], export_root: str,
+                          gathered: bool = False) -> DataFrame:
     """Export again the hours that have gained rows since their request was served.
 
     ``selected`` pairs requests with the staged rows they select now: ``request_id``, ``requested_at``, the
     row's ``loaded_at`` and the export's columns. ``folders`` maps a request to its export below
-    ``export_root``. Returns all rows of the hours written; other hour folders keep their files.
+    ``export_root``. Returns all rows of the hours written; other hour folders keep their files. ``selected``
+    is read once for each request, but only in its stale hours if it comes from a zone, ``gathered`` by hour.
     """
     hour = ["request_id", schemas.PARTITION_COL]
-    stale = selected.where("loaded_at > requested_at").select(*hour).distinct()
-    rows = joins.sized_join(selected, stale, hour, "left_semi").select("request_id", *EXPORT_COLUMNS)
-    rows = stage_frames(spark, "stale-exports", rows=rows)["rows"]
-    if rows is None:
+    stale = stage_frames(spark, "stale-exports", hours=selected.where("loaded_at > requested_at").select(*hour).distinct())["hours"]
+    if stale is None:
         return selected.select("request_id", *EXPORT_COLUMNS).where("false")
-    late = [r.request_id for r in rows.select("request_id").distinct().collect()]
+    late = [r.request_id for r in stale.select("request_id").distinct().collect()]
 
     def export(request_id: int) -> None:
-        own = rows.where(F.col("request_id") == request_id).select(*EXPORT_COLUMNS)
-        replace_export_hours(own, f"{export_root}/{folders[request_id].strip('/')}")
+        asked = F.col("request_id") == request_id
+        own = selected.where(asked & is_hour(hour_names(stale.where(asked)))).select(*EXPORT_COLUMNS)
+        replace_export_hours(own, f"{export_root}/{folders[request_id].strip('/')}", gathered=gathered)
 
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(export, late))
-    return rows
+    return joins.sized_join(selected, stale, hour, "left_semi").select("request_id", *EXPORT_COLUMNS)

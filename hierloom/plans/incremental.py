@@ -89,13 +89,14 @@ def occurrence_changes(old_occurrences: DataFrame, new_occurrences: DataFrame) -
 
 
 def restate_tree_change(spark: SparkSession, facts: DataFrame, old_nodes: DataFrame, new_nodes: DataFrame,
-                        staged_dir: str) -> DataFrame:
+                        staged_dir: str, gathered: bool = False) -> DataFrame:
     """After a new tree snapshot, rebuild every staged hour whose facts change attachment.
 
     Both snapshots are walked; keys whose occurrences change are found, the hours
     holding facts of those keys are rebuilt from ``facts`` (validated rows) against the
     new snapshot and replaced by partition. Returns, per rebuilt hour, the staged rows
-    before and after: ``partition_time, changed_keys, rows_before, rows_after``.
+    before and after: ``partition_time, changed_keys, rows_before, rows_after``. ``facts``
+    are read several times, so give those of a zone; they are then ``gathered`` by hour.
     """
     got = stage_frames(spark, "tree-change", old=tree.levels(old_nodes), new=tree.levels(new_nodes))
     empty = "node_id bigint, parent_id bigint, location string, depth int"
@@ -116,7 +117,8 @@ def restate_tree_change(spark: SparkSession, facts: DataFrame, old_nodes: DataFr
         )
     names = hour_names(hours)
     touched = facts.where(is_hour(names))
-    replace_hours(joins.attach_nodes(touched, new_occ).select(*schemas.STAGED_COLUMNS), names, staged_dir)
+    rebuilt = joins.attach_nodes(touched, new_occ, by=schemas.PARTITION_COL).select(*schemas.STAGED_COLUMNS)
+    replace_hours(rebuilt, names, staged_dir, gathered)
     before = joins.attach_nodes(touched, old_occ).groupBy(schemas.PARTITION_COL).agg(F.count(F.lit(1)).alias("rows_before"))
     after = read_hours(spark, staged_dir, schemas.STAGED_FACT, names).groupBy(schemas.PARTITION_COL).agg(F.count(F.lit(1)).alias("rows_after"))
     return hours.join(before, schemas.PARTITION_COL, "left").join(after, schemas.PARTITION_COL, "left").select(

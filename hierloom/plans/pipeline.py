@@ -16,7 +16,7 @@ from hierloom.functions.timecols import previous_day_bounds, ts_lit
 from hierloom.operators import joins, quality, tree
 from hierloom.plans import requests as req
 from hierloom.plans import stages
-from hierloom.session import apply_job_conf, fresh_dir, stage_frames
+from hierloom.session import apply_job_conf, fresh_dir
 from hierloom.sinks import export_csv_folders, replace_partitions, write_partitioned, write_snapshot
 from hierloom.sources import read_fact_lines, read_location_nodes, read_requests, read_table, table_path
 from hierloom.sources.typed_csv import read_typed_csv
@@ -174,7 +174,7 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     paired = req.select_for_requests(stages.read_staged(spark, staged_dir), served)
     rows = paired.select("request_id", *stages.EXPORT_COLUMNS)
     # The request table is a small control table; all its exports go out in one write.
-    export_csv_folders(rows, {r.request_id: r.save_location for r in served.collect()}, root)
+    export_csv_folders(rows, {r.request_id: r.save_location for r in served.collect()}, root, gathered=True)
     return rows
 
 
@@ -247,7 +247,8 @@ def late_data_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     occurrences = tree.levels(nodes)
     write_load(stages.validated_facts(history), 0, validated_dir)
     facts = stages.read_validated(spark, validated_dir)
-    write_partitioned(joins.attach_nodes(facts, occurrences).select(*schemas.STAGED_COLUMNS), staged_dir)
+    staged = joins.attach_nodes(facts, occurrences, by=schemas.PARTITION_COL).select(*schemas.STAGED_COLUMNS)
+    write_partitioned(staged, staged_dir, gathered=True)
     touched = merge_load(spark, stages.validated_facts(arrivals), 1, occurrences, validated_dir, staged_dir)
     return stages.read_staged(spark, staged_dir).where(touched).select(*schemas.STAGED_COLUMNS)
 
@@ -269,10 +270,11 @@ def tree_change_restate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lines, nodes = _inputs(spark, data_dir)
     previous = read_table(spark, table_path(data_dir, "location_nodes_previous"), schemas.LOCATION_NODES)
-    facts = stages.validated_facts(lines)
-    staged_dir = fresh_dir(spark, "staged")
-    write_partitioned(stages.staged_facts(facts, previous), staged_dir)
-    return restate_tree_change(spark, facts, previous, nodes, staged_dir)
+    validated_dir, staged_dir = fresh_dir(spark, "validated"), fresh_dir(spark, "staged")
+    write_partitioned(stages.validated_facts(lines), validated_dir)
+    facts = stages.read_validated(spark, validated_dir)
+    write_partitioned(stages.staged_facts(facts, previous, by=schemas.PARTITION_COL), staged_dir, gathered=True)
+    return restate_tree_change(spark, facts, previous, nodes, staged_dir, gathered=True)
 
 
 def load_tree_snapshot(spark: SparkSession, csv_dir: str, tree_dir: str) -> DataFrame:
@@ -293,7 +295,8 @@ def repair_doubled_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     occurrences = tree.levels(nodes)
     write_partitioned(quality.validate(lines, keep=["source_file", "line_no"]), validated_dir)
     facts = stages.read_validated(spark, validated_dir)
-    write_partitioned(joins.attach_nodes(facts, occurrences).select(*schemas.STAGED_COLUMNS), staged_dir)
+    staged = joins.attach_nodes(facts, occurrences, by=schemas.PARTITION_COL).select(*schemas.STAGED_COLUMNS)
+    write_partitioned(staged, staged_dir, gathered=True)
     return corrections.repair_doubled_hours(spark, lines, validated_dir, staged_dir, occurrences)
 
 
@@ -304,14 +307,15 @@ def refresh_stale_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, nodes = _inputs(spark, data_dir)
     requests = read_requests(spark, data_dir)
     served = req.served_requests(requests)
+    staged_dir, root = fresh_dir(spark, "staged"), fresh_dir(spark, "exports")
     staged = joins.attach_nodes(quality.validate(lines, keep=["loaded_at"]), tree.levels(nodes))
+    write_partitioned(staged.select("loaded_at", *schemas.STAGED_COLUMNS), staged_dir)
+    # Many requests may select a row, so the rows are kept once, by hour, and paired with requests when read.
+    staged = read_table(spark, staged_dir, corrections.LANDED_FACT)
     asked = served.select("request_id", "requested_at")
-    selected = joins.sized_join(req.select_for_requests(staged, served.drop("requested_at")), asked, "request_id")
-    selected = stage_frames(spark, "selected", rows=selected.select("request_id", "requested_at", "loaded_at", *stages.EXPORT_COLUMNS))["rows"]
-    if selected is None:
-        return req.select_for_requests(staged, served).select("request_id", *stages.EXPORT_COLUMNS).where("false")
-    root = fresh_dir(spark, "exports")
+    selected = joins.sized_join(req.select_for_requests(staged, served.drop("requested_at")), asked, "request_id", by=schemas.PARTITION_COL)
+    selected = selected.select("request_id", "requested_at", "loaded_at", *stages.EXPORT_COLUMNS)
     folders = {r.request_id: r.save_location for r in served.collect()}
     delivered = selected.where("loaded_at <= requested_at").select("request_id", *stages.EXPORT_COLUMNS)
-    export_csv_folders(delivered, folders, root)
-    return corrections.refresh_stale_exports(spark, selected, folders, root)
+    export_csv_folders(delivered, folders, root, gathered=True)
+    return corrections.refresh_stale_exports(spark, selected, folders, root, gathered=True)

@@ -84,7 +84,7 @@ def select_for_requests(staged: DataFrame, served: DataFrame, hour_col: str = "p
         F.explode(F.sequence(F.to_date(F.col("window_start")), F.to_date(F.col("window_end")))).alias("_day"),
     )
     staged_days = staged.withColumn("_day", F.to_date(F.col(hour_col)))
-    paired = sized_join(staged_days, days, "_day")
+    paired = sized_join(staged_days, days, "_day", by=hour_col)
     return paired.filter(
         (F.col(hour_col) >= F.col("window_start")) & (F.col(hour_col) <= F.col("window_end"))
     ).drop("_day", "window_start", "window_end")

@@ -31,14 +31,15 @@ def validated_tree(nodes: DataFrame) -> DataFrame:
     return quality.require_not_null(nodes, schemas.LOCATION_NODES).select(*schemas.TREE_COLUMNS)
 
 
-def staged_facts(facts: DataFrame, nodes: DataFrame, max_depth: int = schemas.MAX_DEPTH) -> DataFrame:
+def staged_facts(facts: DataFrame, nodes: DataFrame, max_depth: int = schemas.MAX_DEPTH, by: str | None = None) -> DataFrame:
     """Join stage: every fact with each reached occurrence of its node (label, depth).
 
     The tree is walked once; the occurrences are measured so the join can broadcast them
-    when they are proven small, leaving the facts unshuffled.
+    when they are proven small, leaving the facts unshuffled. ``by`` is that of
+    :func:`hierloom.operators.joins.sized_join`.
     """
     occurrences = tree.levels(nodes, max_depth=max_depth)
-    staged = joins.attach_nodes(facts, occurrences)
+    staged = joins.attach_nodes(facts, occurrences, by=by)
     return staged.select(*schemas.STAGED_COLUMNS)
 
 
@@ -77,8 +78,8 @@ def run_enrich(spark: SparkSession, validated_dir: str, tree_dir: str, staged_di
                max_depth: int = schemas.MAX_DEPTH) -> None:
     """Join stage over zones: windowed validated facts + tree snapshot -> staged zone, one write."""
     facts = window_rows(read_validated(spark, validated_dir), window_start, window_end)
-    staged = staged_facts(facts, read_tree_snapshot(spark, tree_dir), max_depth)
-    write_partitioned(staged, staged_dir)
+    staged = staged_facts(facts, read_tree_snapshot(spark, tree_dir), max_depth, by=schemas.PARTITION_COL)
+    write_partitioned(staged, staged_dir, gathered=True)
 
 
 def run_retrieve(spark: SparkSession, staged_dir: str, start, end, export_dir: str,

@@ -2,7 +2,9 @@
 
 Hour-partitioned writes first *rebalance* on the hour column: adaptive execution
 then gives each hour few files, splits a hot hour over several tasks and merges
-tiny ones, instead of one task per hour or thousands of small files.
+tiny ones, instead of one task per hour or thousands of small files. Rows read from an
+hour-partitioned zone are *gathered* already: a task holds whole hour files, so writing
+them by hour again needs no shuffle.
 """
 
 from __future__ import annotations
@@ -23,14 +25,15 @@ def _rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = schemas.PARTITION_COL,
-                      mode: str = "overwrite") -> None:
+                      mode: str = "overwrite", gathered: bool = False) -> None:
     """Write Parquet with one folder per value of ``partition_col``.
 
     ``mode="overwrite"`` uses dynamic partition overwrite: only the hours present in
-    ``df`` are replaced, every other hour keeps its files.
+    ``df`` are replaced, every other hour keeps its files. ``gathered`` rows are written
+    where they are.
     """
     (
-        _rebalanced(df, partition_col)
+        (df if gathered else _rebalanced(df, partition_col))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -38,29 +41,26 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = schemas.PAR
     )
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str = schemas.PARTITION_COL) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_col: str = schemas.PARTITION_COL, gathered: bool = False) -> None:
     """Replace the hour folders present in ``df`` and leave the others alone.
 
     It replaces, it does not merge: rows already in a replaced hour are gone.
     """
-    write_partitioned(df, path, partition_col, mode="overwrite")
+    write_partitioned(df, path, partition_col, mode="overwrite", gathered=gathered)
 
 
-def replace_hours(df: DataFrame, hours: list[str], path: str) -> None:
+def replace_hours(df: DataFrame, hours: list[str], path: str, gathered: bool = False) -> None:
     """Replace each of ``hours`` by its rows in ``df``; an hour without rows there has none afterwards.
 
     All hours with rows go out in one write. It leaves the other ones alone, so those that the zone holds
-    are overwritten without rows, side by side.
+    are overwritten without rows, side by side. ``df`` is evaluated twice, the first time for its hours
+    only, and must not read the hours it replaces.
     """
-    df = df.persist()
-    try:
-        replace_partitions(df, path)
-        gone = hour_folders(df.sparkSession, path, sorted(set(hours) - set(hour_names(df))))
-        empty = df.sparkSession.createDataFrame([], df.drop(schemas.PARTITION_COL).schema)
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(lambda folder: empty.write.mode("overwrite").parquet(folder), gone))
-    finally:
-        df.unpersist()
+    gone = hour_folders(df.sparkSession, path, sorted(set(hours) - set(hour_names(df))))
+    replace_partitions(df, path, gathered=gathered)
+    empty = df.sparkSession.createDataFrame([], df.drop(schemas.PARTITION_COL).schema)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda folder: empty.write.mode("overwrite").parquet(folder), gone))
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
@@ -90,20 +90,22 @@ def export_csv(df: DataFrame, path: str, partition_col: str = schemas.PARTITION_
     _csv_writer(df, partition_col, folder_col, timestamp_format).option("partitionOverwriteMode", "static").partitionBy(folder_col).csv(path)
 
 
-def _csv_writer(df: DataFrame, partition_col: str, folder_col: str, timestamp_format: str | None = None, *more: str):
+def _csv_writer(df: DataFrame, partition_col: str, folder_col: str, timestamp_format: str | None = None, *more: str,
+                gathered: bool = False):
     out = df.withColumnRenamed(partition_col, folder_col)
-    writer = out.hint("rebalance", *more, folder_col).write.mode("overwrite").option("header", "false")
+    writer = (out if gathered else out.hint("rebalance", *more, folder_col)).write.mode("overwrite").option("header", "false")
     return writer.option("timestampFormat", timestamp_format) if timestamp_format else writer
 
 
 def replace_export_hours(df: DataFrame, path: str, partition_col: str = schemas.PARTITION_COL,
-                         folder_col: str = schemas.EXPORT_PARTITION_COL) -> None:
+                         folder_col: str = schemas.EXPORT_PARTITION_COL, gathered: bool = False) -> None:
     """Write the hours of ``df`` into an existing CSV export; other hour folders keep their files."""
-    _csv_writer(df, partition_col, folder_col).option("partitionOverwriteMode", "dynamic").partitionBy(folder_col).csv(path)
+    _csv_writer(df, partition_col, folder_col, gathered=gathered).option("partitionOverwriteMode", "dynamic").partitionBy(folder_col).csv(path)
 
 
 def export_csv_folders(df: DataFrame, folders: dict[int, str], root: str, id_col: str = "request_id",
-                       partition_col: str = schemas.PARTITION_COL, folder_col: str = schemas.EXPORT_PARTITION_COL) -> None:
+                       partition_col: str = schemas.PARTITION_COL, folder_col: str = schemas.EXPORT_PARTITION_COL,
+                       gathered: bool = False) -> None:
     """Export the rows of many ids as CSV in one write, then give each id's part its own folder.
 
     ``folders`` maps each id to a folder below ``root`` that does not exist yet; an id without rows gets an
@@ -117,7 +119,7 @@ def export_csv_folders(df: DataFrame, folders: dict[int, str], root: str, id_col
     if taken := [p for p in paths.values() if path_exists(spark, p)]:
         raise FileExistsError(f"an export is there already: {taken[0]}")
     parts = f"{root}/_parts-{uuid.uuid4().hex}"
-    _csv_writer(df, partition_col, folder_col, None, id_col).partitionBy(id_col, folder_col).csv(parts)
+    _csv_writer(df, partition_col, folder_col, None, id_col, gathered=gathered).partitionBy(id_col, folder_col).csv(parts)
     for i, path in paths.items():
         source, target = jvm.org.apache.hadoop.fs.Path(f"{parts}/{id_col}={i}"), jvm.org.apache.hadoop.fs.Path(path)
         fs = target.getFileSystem(conf)

@@ -78,6 +78,9 @@ def _run(writer, available_now: bool = True):
 
 
 def _append_files(df: DataFrame, out_dir: str, checkpoint: str, partition_col: str | None = None) -> None:
+    if partition_col:
+        # Else every task of a batch adds a file to every folder it has rows of.
+        df = df.hint("rebalance", partition_col)
     writer = df.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
     if partition_col:
         writer = writer.partitionBy(partition_col)
