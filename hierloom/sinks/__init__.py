@@ -3,6 +3,7 @@
 from hierloom.sinks.writers import (
     export_csv,
     export_csv_folders,
+    rebalanced,
     replace_export_hours,
     replace_hours,
     replace_partitions,
@@ -10,5 +11,5 @@ from hierloom.sinks.writers import (
     write_snapshot,
 )
 
-__all__ = ["export_csv", "export_csv_folders", "replace_export_hours", "replace_hours", "replace_partitions",
-           "write_partitioned", "write_snapshot"]
+__all__ = ["export_csv", "export_csv_folders", "rebalanced", "replace_export_hours", "replace_hours",
+           "replace_partitions", "write_partitioned", "write_snapshot"]

@@ -9,18 +9,21 @@ them by hour again needs no shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from hierloom import schemas
 from hierloom.session import mark, path_exists
-from hierloom.sources.hours import hour_folders, hour_names
+from hierloom.sources.hours import hour_folders
 from hierloom.sources.tables import SLOTS, VERSION_MARK, current_snapshot
 
 
-def _rebalanced(df: DataFrame, partition_col: str) -> DataFrame:
+def rebalanced(df: DataFrame, partition_col: str = schemas.PARTITION_COL) -> DataFrame:
+    """Gather the rows by hour, so that what is derived from them row by row is written where it is."""
     return df.hint("rebalance", partition_col)
 
 
@@ -33,7 +36,7 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = schemas.PAR
     where they are.
     """
     (
-        (df if gathered else _rebalanced(df, partition_col))
+        (df if gathered else rebalanced(df, partition_col))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -52,12 +55,15 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str = schemas.PA
 def replace_hours(df: DataFrame, hours: list[str], path: str, gathered: bool = False) -> None:
     """Replace each of ``hours`` by its rows in ``df``; an hour without rows there has none afterwards.
 
-    All hours with rows go out in one write. It leaves the other ones alone, so those that the zone holds
-    are overwritten without rows, side by side. ``df`` is evaluated twice, the first time for its hours
-    only, and must not read the hours it replaces.
+    All hours with rows go out in one write, which also notes them. It leaves the other ones alone, so those
+    that the zone holds are overwritten without rows afterwards, side by side. ``df`` is evaluated once and
+    must not read the hours it replaces.
     """
-    gone = hour_folders(df.sparkSession, path, sorted(set(hours) - set(hour_names(df))))
-    replace_partitions(df, path, gathered=gathered)
+    written = Observation()
+    seconds = F.collect_set(F.unix_seconds(schemas.PARTITION_COL)).cast("array<string>")
+    replace_partitions(df.observe(written, F.array_join(seconds, ",").alias("hours")), path, gathered=gathered)
+    kept = {f"{dt.datetime.fromtimestamp(int(s), dt.timezone.utc):%Y-%m-%d %H:%M:%S}" for s in written.get["hours"].split(",") if s}
+    gone = hour_folders(df.sparkSession, path, sorted(set(hours) - kept))
     empty = df.sparkSession.createDataFrame([], df.drop(schemas.PARTITION_COL).schema)
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(lambda folder: empty.write.mode("overwrite").parquet(folder), gone))

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from hierloom.operators import quality, tree
 from hierloom.plans import corrections, incremental, pipeline, stages
-from hierloom.sinks import export_csv_folders, write_partitioned, write_snapshot
+from hierloom.sinks import export_csv_folders, replace_hours, write_partitioned, write_snapshot
 from hierloom.sources.typed_csv import read_typed_csv
 from hierloom.streaming.jobs import joined_ranges
 
@@ -133,3 +133,21 @@ def test_dates_have_one_shape(spark, tmp_path):
     (tmp_path / "days.csv").write_text("1,2024-01-07\n2,2024\n3,2024-1-7\n4,2024-01-07T99\n5,x\n6,2024-02-30\n7,\n")
     schema = StructType([StructField("id", LongType(), False), StructField("day", DateType())])
     assert [tuple(r) for r in read_typed_csv(spark, str(tmp_path), schema).collect()] == [(1, dt.date(2024, 1, 7)), (7, None)]
+
+
+def test_replaced_hours_are_computed_once(spark, tmp_path):
+    rows = facts(spark, (5, 1.0, "2024-01-02 03:04:00"), (5, 2.0, "2024-01-02 04:04:00"), (5, 3.0, "2024-01-02 05:04:00"))
+    zone, runs = str(tmp_path / "zone"), spark.sparkContext.accumulator(0)
+    write_partitioned(rows, zone)
+
+    def seen(frames):
+        for frame in frames:
+            runs.add(len(frame))
+            yield frame
+
+    new = rows.where("notional = 1").mapInPandas(seen, rows.schema)
+    replace_hours(new, ["2024-01-02 03:00:00", "2024-01-02 04:00:00"], zone)
+    assert runs.value == 1
+    assert sorted(r.notional for r in stages.read_validated(spark, zone).collect()) == [1.0, 3.0]
+    replace_hours(rows.where("false"), ["2024-01-02 05:00:00"], zone)
+    assert [r.notional for r in stages.read_validated(spark, zone).collect()] == [1.0]
