@@ -89,16 +89,19 @@ def occurrence_changes(old_occurrences: DataFrame, new_occurrences: DataFrame) -
 
 
 def restate_tree_change(spark: SparkSession, facts: DataFrame, old_nodes: DataFrame, new_nodes: DataFrame,
-                        staged_dir: str, gathered: bool = False) -> DataFrame:
+                        staged_dir: str, gathered: bool = False, old_levels: DataFrame | None = None) -> DataFrame:
     """After a new tree snapshot, rebuild every staged hour whose facts change attachment.
 
     Both snapshots are walked; keys whose occurrences change are found, the hours
     holding facts of those keys are rebuilt from ``facts`` (validated rows) against the
     new snapshot and replaced by partition. Returns, per rebuilt hour, the staged rows
     before and after: ``partition_time, changed_keys, rows_before, rows_after``. ``facts``
-    are read several times, so give those of a zone; they are then ``gathered`` by hour.
+    are read twice, once to find and count and once to rebuild, so give those of a zone; they are then
+    ``gathered`` by hour. Pass ``old_levels`` (from :func:`hierloom.operators.tree.levels`) to reuse a walk
+    of the old snapshot.
     """
-    got = stage_frames(spark, "tree-change", old=tree.levels(old_nodes), new=tree.levels(new_nodes))
+    old_levels = old_levels if old_levels is not None else tree.levels(old_nodes)
+    got = stage_frames(spark, "tree-change", old=old_levels, new=tree.levels(new_nodes))
     empty = "node_id bigint, parent_id bigint, location string, depth int"
     old_occ = got["old"] if got["old"] is not None else spark.createDataFrame([], empty)
     new_occ = got["new"] if got["new"] is not None else spark.createDataFrame([], empty)
@@ -107,10 +110,13 @@ def restate_tree_change(spark: SparkSession, facts: DataFrame, old_nodes: DataFr
         return spark.createDataFrame(
             [], f"{schemas.PARTITION_COL} timestamp, changed_keys bigint, rows_before bigint, rows_after bigint"
         )
-    keys = changed.select(F.col("node_id").alias("node_key"))
-    hit = joins.sized_join(facts, keys, "node_key", "left_semi")
-    hours = stage_frames(spark, "tree-change", hours=hit.groupBy(schemas.PARTITION_COL).agg(
-        F.count_distinct("node_key").alias("changed_keys")))["hours"]
+    # For each key the rows that a fact of it had, and whether they change: all that the hours are counted from.
+    had = old_occ.groupBy("node_id").agg(F.count(F.lit(1)).alias("had"))
+    keys = had.join(changed.withColumn("changed", F.lit(True)), "node_id", "full").withColumnRenamed("node_id", "node_key")
+    counts = joins.sized_join(facts, keys, "node_key").groupBy(schemas.PARTITION_COL).agg(
+        F.count_distinct(F.when(F.col("changed"), F.col("node_key"))).alias("changed_keys"),
+        F.coalesce(F.sum("had"), F.lit(0)).alias("rows_before"))
+    hours = stage_frames(spark, "tree-change", hours=counts.where("changed_keys > 0"))["hours"]
     if hours is None:
         return spark.createDataFrame(
             [], f"{schemas.PARTITION_COL} timestamp, changed_keys bigint, rows_before bigint, rows_after bigint"
@@ -119,11 +125,10 @@ def restate_tree_change(spark: SparkSession, facts: DataFrame, old_nodes: DataFr
     touched = facts.where(is_hour(names))
     rebuilt = joins.attach_nodes(touched, new_occ, by=schemas.PARTITION_COL).select(*schemas.STAGED_COLUMNS)
     replace_hours(rebuilt, names, staged_dir, gathered)
-    before = joins.attach_nodes(touched, old_occ).groupBy(schemas.PARTITION_COL).agg(F.count(F.lit(1)).alias("rows_before"))
     after = read_hours(spark, staged_dir, schemas.STAGED_FACT, names).groupBy(schemas.PARTITION_COL).agg(F.count(F.lit(1)).alias("rows_after"))
-    return hours.join(before, schemas.PARTITION_COL, "left").join(after, schemas.PARTITION_COL, "left").select(
+    return hours.join(after, schemas.PARTITION_COL, "left").select(
         schemas.PARTITION_COL,
         F.col("changed_keys").cast("bigint"),
-        F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
+        F.col("rows_before").cast("bigint"),
         F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after"),
     )

@@ -273,8 +273,10 @@ def tree_change_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     validated_dir, staged_dir = fresh_dir(spark, "validated"), fresh_dir(spark, "staged")
     write_partitioned(stages.validated_facts(lines), validated_dir)
     facts = stages.read_validated(spark, validated_dir)
-    write_partitioned(stages.staged_facts(facts, previous, by=schemas.PARTITION_COL), staged_dir, gathered=True)
-    return restate_tree_change(spark, facts, previous, nodes, staged_dir, gathered=True)
+    occurrences = tree.levels(previous)
+    staged = joins.attach_nodes(facts, occurrences, by=schemas.PARTITION_COL).select(*schemas.STAGED_COLUMNS)
+    write_partitioned(staged, staged_dir, gathered=True)
+    return restate_tree_change(spark, facts, previous, nodes, staged_dir, gathered=True, old_levels=occurrences)
 
 
 def load_tree_snapshot(spark: SparkSession, csv_dir: str, tree_dir: str) -> DataFrame:
