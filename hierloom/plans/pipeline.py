@@ -17,7 +17,7 @@ from hierloom.operators import joins, quality, tree
 from hierloom.plans import requests as req
 from hierloom.plans import stages
 from hierloom.session import apply_job_conf, fresh_dir
-from hierloom.sinks import export_csv_folders, replace_partitions, write_partitioned, write_snapshot
+from hierloom.sinks import export_csv_folders, rebalanced, replace_partitions, write_partitioned, write_snapshot
 from hierloom.sources import read_fact_lines, read_location_nodes, read_requests, read_table, table_path
 from hierloom.sources.typed_csv import read_typed_csv
 
@@ -302,6 +302,12 @@ def repair_doubled_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.repair_doubled_hours(spark, lines, validated_dir, staged_dir, occurrences)
 
 
+def _landed_facts(lines: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Staged facts with their landing time, gathered by hour before the join, so that labels are not shuffled."""
+    facts = rebalanced(quality.validate(lines, keep=["loaded_at"]))
+    return joins.attach_nodes(facts, occurrences, by=schemas.PARTITION_COL).select("loaded_at", *schemas.STAGED_COLUMNS)
+
+
 def refresh_stale_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every request as of its time, then export again the hours that later lines have changed."""
     from hierloom.plans import corrections
@@ -310,8 +316,7 @@ def refresh_stale_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_requests(spark, data_dir)
     served = req.served_requests(requests)
     staged_dir, root = fresh_dir(spark, "staged"), fresh_dir(spark, "exports")
-    staged = joins.attach_nodes(quality.validate(lines, keep=["loaded_at"]), tree.levels(nodes))
-    write_partitioned(staged.select("loaded_at", *schemas.STAGED_COLUMNS), staged_dir)
+    write_partitioned(_landed_facts(lines, tree.levels(nodes)), staged_dir, gathered=True)
     # Many requests may select a row, so the rows are kept once, by hour, and paired with requests when read.
     staged = read_table(spark, staged_dir, corrections.LANDED_FACT)
     asked = served.select("request_id", "requested_at")

@@ -135,6 +135,14 @@ def test_dates_have_one_shape(spark, tmp_path):
     assert [tuple(r) for r in read_typed_csv(spark, str(tmp_path), schema).collect()] == [(1, dt.date(2024, 1, 7)), (7, None)]
 
 
+def test_labels_are_not_shuffled_with_landed_facts(spark):
+    lines = spark.createDataFrame([("a.csv", 1, dt.datetime(2024, 1, 2, 12), "5,1,2024-01-02T01:00:00Z")], LINES)
+    rows = pipeline._landed_facts(lines, walk(spark))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Join") < plan.index("RebalancePartitions")
+    assert [(r.node_key, r.location) for r in rows.collect()] == [(5, "top")]
+
+
 def test_replaced_hours_are_computed_once(spark, tmp_path):
     rows = facts(spark, (5, 1.0, "2024-01-02 03:04:00"), (5, 2.0, "2024-01-02 04:04:00"), (5, 3.0, "2024-01-02 05:04:00"))
     zone, runs = str(tmp_path / "zone"), spark.sparkContext.accumulator(0)
