@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 #: Characters trimmed from lines and fields: space and tab only.
 TRIM_CHARS = " \t"
 
+#: Names of the trimmed field texts in a parsed line.
+TEXT_COLUMNS = ("key_text", "amount_text", "time_text")
+
 #: Shape of a valid key: optionally signed decimal digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
@@ -43,8 +46,11 @@ REJECT_REASONS = (MALFORMED, NULL_REQUIRED, FUTURE)
 
 
 def trim_ws(col: Column) -> Column:
-    """Trim spaces and tabs (not other white space) from both ends."""
-    return F.btrim(col, F.lit(TRIM_CHARS))
+    """Trim spaces and tabs (not other white space) from both ends.
+
+    Few texts hold a tab, and trimming spaces alone is much faster than trimming a set of characters.
+    """
+    return F.when(col.contains("\t"), F.btrim(col, F.lit(TRIM_CHARS))).otherwise(F.trim(col))
 
 
 def is_blank(line: Column) -> Column:
@@ -57,12 +63,6 @@ def split_fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
-def field(fields: Column, i: int) -> Column:
-    """Field ``i`` (0-based) trimmed, with empty text turned into NULL; NULL if absent."""
-    raw = trim_ws(F.get(fields, i))
-    return F.when(raw != F.lit(""), raw)
-
-
 def parse_bigint(text: Column) -> Column:
     """BIGINT from text that is an optionally signed integer; NULL if it is not or overflows."""
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
@@ -78,18 +78,15 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_PATTERN), text.try_cast("timestamp"))
 
 
-def parsed_line(line: Column) -> Column:
-    """Struct of the parse: field count, the three field texts and their typed values."""
-    fields = split_fields(line)
-    key_text, amount_text, time_text = field(fields, 0), field(fields, 1), field(fields, 2)
+def parsed_fields(n_fields: Column, key: Column, amount: Column, time: Column) -> Column:
+    """Struct of the parse: field count, the texts of the trimmed fields (NULL if empty) and their typed values."""
     return F.struct(
-        F.size(fields).alias("n_fields"),
-        key_text.alias("key_text"),
-        amount_text.alias("amount_text"),
-        time_text.alias("time_text"),
-        parse_bigint(key_text).alias("node_key"),
-        parse_float(amount_text).alias("notional"),
-        parse_event_time(time_text).alias("event_time"),
+        n_fields.alias("n_fields"),
+        *[F.when(text != F.lit(""), text).alias(name) for text, name in zip((key, amount, time), TEXT_COLUMNS)],
+        # An empty text has none of the shapes below, so it needs no check of its own.
+        parse_bigint(key).alias("node_key"),
+        parse_float(amount).alias("notional"),
+        parse_event_time(time).alias("event_time"),
     )
 
 
@@ -106,7 +103,7 @@ def is_malformed(p: Column) -> Column:
 def outcome(line: Column, p: Column, as_of: Column) -> Column:
     """First rule a line fails (``blank``, ``malformed``, ``null_required``, ``future``) or ``passed``.
 
-    ``p`` is :func:`parsed_line` of ``line``. NULL keys or times are ``null_required``
+    ``p`` is the :func:`parsed_fields` of ``line``. NULL keys or times are ``null_required``
     (a field of only spaces is NULL); times after ``as_of`` are ``future``.
     """
     return (

@@ -36,17 +36,19 @@ def spread(lines: DataFrame) -> DataFrame:
 def _with_parse(lines: DataFrame, line_col: str, as_of=None) -> DataFrame:
     """Lines plus their parsed fields, each computed once per line.
 
-    The parse is produced by a one-row generator, so filters on its output stay above
-    it instead of being pushed down with the whole parse copied into the condition. The
-    projection below it computes what the fields share, such as the split, only once,
-    which a generator does not.
+    Each step of the parse is a projection of its own, since one expression for all of it splits
+    and trims the line again wherever a field is used. The last one feeds a one-row generator, so
+    filters on its output stay above it instead of being pushed down with the parse copied into them.
     """
-    p = parsing.parsed_line(F.col(line_col))
     fields = [
         F.col("n_fields"), F.col("key_text"), F.col("amount_text"), F.col("time_text"),
         F.col("node_key"), F.col("notional"), F.col("event_time"),
     ]
-    parsed = spread(lines).withColumn("_parsed", p).select(*[F.col(c) for c in lines.columns], F.inline(F.array("_parsed")))
+    split = spread(lines).select(*lines.columns, parsing.split_fields(F.col(line_col)).alias("_fields"))
+    trimmed = split.select(*lines.columns, F.size("_fields").alias("_n"), *[
+        parsing.trim_ws(F.get("_fields", F.lit(i))).alias(name) for i, name in enumerate(["_key", "_amount", "_time"])])
+    typed = trimmed.select(*lines.columns, parsing.parsed_fields(*map(F.col, ["_n", "_key", "_amount", "_time"])).alias("_parsed"))
+    parsed = typed.select(*lines.columns, F.inline(F.array("_parsed")))
     if as_of is None:
         return parsed
     st = F.struct(*fields)

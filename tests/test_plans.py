@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hierloom.operators import quality
 from hierloom.operators.joins import sized_join
 from hierloom.plans import stages
 from hierloom.sinks import write_partitioned
@@ -41,3 +42,9 @@ def test_few_but_wide_rows_are_not_broadcast(spark):
     wide = spark.range(20).selectExpr("id AS node_key", "repeat('x', 1000) AS path")
     assert "ResolvedHint (strategy=broadcast)" in sized_join(facts, wide, "node_key", max_bytes=30_000)._jdf.queryExecution().analyzed().toString()
     assert "ResolvedHint" not in sized_join(facts, wide, "node_key", max_bytes=10_000)._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_line_is_split_once(spark, small_dir):
+    for parsed in (stages.validated_facts, quality.classify_lines):
+        plan = parsed(read_fact_lines(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(line") == 1
