@@ -17,7 +17,7 @@ from hierloom.operators import joins, quality, tree
 from hierloom.plans import requests as req
 from hierloom.plans import stages
 from hierloom.session import apply_job_conf, fresh_dir
-from hierloom.sinks import export_csv_folders, rebalanced, replace_partitions, write_partitioned, write_snapshot
+from hierloom.sinks import CSV_TEXT, csv_texts, export_csv_folders, rebalanced, replace_partitions, write_partitioned, write_snapshot
 from hierloom.sources import read_fact_lines, read_location_nodes, read_requests, read_table, table_path
 from hierloom.sources.typed_csv import read_typed_csv
 
@@ -171,11 +171,12 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.run_enrich(spark, validated_dir, tree_dir, staged_dir)
     requests = read_requests(spark, data_dir)
     served = req.served_requests(requests)
-    paired = req.select_for_requests(stages.read_staged(spark, staged_dir), served)
-    rows = paired.select("request_id", *stages.EXPORT_COLUMNS)
+    staged = stages.read_staged(spark, staged_dir).select(*stages.EXPORT_COLUMNS)
+    # A request takes whole hours, so their lines are made once and shared by all requests that ask for them.
+    texts = req.select_for_requests(csv_texts(staged), served).select("request_id", schemas.PARTITION_COL, CSV_TEXT)
     # The request table is a small control table; all its exports go out in one write.
-    export_csv_folders(rows, {r.request_id: r.save_location for r in served.collect()}, root, gathered=True)
-    return rows
+    export_csv_folders(texts, {r.request_id: r.save_location for r in served.collect()}, root, gathered=True)
+    return req.select_for_requests(staged, served).select("request_id", *stages.EXPORT_COLUMNS)
 
 
 def request_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -22,6 +26,10 @@ from hierloom.sources.hours import hour_folders
 from hierloom.sources.tables import SLOTS, VERSION_MARK, current_snapshot
 
 
+#: Column of ready-made CSV lines.
+CSV_TEXT = "csv_text"
+
+
 def rebalanced(df: DataFrame, partition_col: str = schemas.PARTITION_COL) -> DataFrame:
     """Gather the rows by hour, so that what is derived from them row by row is written where it is."""
     return df.hint("rebalance", partition_col)
@@ -109,13 +117,35 @@ def replace_export_hours(df: DataFrame, path: str, partition_col: str = schemas.
     _csv_writer(df, partition_col, folder_col, gathered=gathered).option("partitionOverwriteMode", "dynamic").partitionBy(folder_col).csv(path)
 
 
+def csv_texts(df: DataFrame, partition_col: str = schemas.PARTITION_COL) -> DataFrame:
+    """The CSV lines of gathered rows, many in one text: ``partition_col, csv_text``.
+
+    The lines are those that :func:`export_csv` writes. Exports that share whole hours can share these texts,
+    so that a row is formatted once, however many exports it goes to.
+    """
+    def joined_lines(batches):
+        """One text for the lines of an hour that follow each other in a batch."""
+        for batch in batches:
+            hours, lines = batch.columns
+            if len(lines):
+                seconds = hours.cast(pa.int64()).to_numpy()
+                first = np.flatnonzero(np.r_[True, seconds[1:] != seconds[:-1]])
+                grouped = pa.ListArray.from_arrays(pa.array(np.r_[first, len(lines)], pa.int32()), lines.cast(pa.string()))
+                yield pa.RecordBatch.from_arrays([hours.take(pa.array(first)), pc.binary_join(grouped, "\n")], ["hour", CSV_TEXT])
+
+    line = F.to_csv(F.struct(*[c for c in df.columns if c != partition_col]))
+    texts = df.select(F.col(partition_col).alias("hour"), line.alias("line")).mapInArrow(joined_lines, f"hour timestamp, {CSV_TEXT} string")
+    return texts.withColumnRenamed("hour", partition_col)
+
+
 def export_csv_folders(df: DataFrame, folders: dict[int, str], root: str, id_col: str = "request_id",
                        partition_col: str = schemas.PARTITION_COL, folder_col: str = schemas.EXPORT_PARTITION_COL,
                        gathered: bool = False) -> None:
     """Export the rows of many ids as CSV in one write, then give each id's part its own folder.
 
     ``folders`` maps each id to a folder below ``root`` that does not exist yet; an id without rows gets an
-    empty one. Text and hour folders are those of :func:`export_csv`.
+    empty one. Text and hour folders are those of :func:`export_csv`. Instead of rows, ``df`` may hold the
+    texts of :func:`csv_texts`.
     """
     spark = df.sparkSession
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
@@ -125,7 +155,14 @@ def export_csv_folders(df: DataFrame, folders: dict[int, str], root: str, id_col
     if taken := [p for p in paths.values() if path_exists(spark, p)]:
         raise FileExistsError(f"an export is there already: {taken[0]}")
     parts = f"{root}/_parts-{uuid.uuid4().hex}"
-    _csv_writer(df, partition_col, folder_col, None, id_col, gathered=gathered).partitionBy(id_col, folder_col).csv(parts)
+    # The folder is new, so there are no hours to keep, and the files need not be moved once more.
+    writer = _csv_writer(df, partition_col, folder_col, None, id_col, gathered=gathered).option("partitionOverwriteMode", "static")
+    writer = writer.partitionBy(id_col, folder_col)
+    if CSV_TEXT in df.columns:
+        writer.text(parts)
+        _rename_texts(spark, parts)
+    else:
+        writer.csv(parts)
     for i, path in paths.items():
         source, target = jvm.org.apache.hadoop.fs.Path(f"{parts}/{id_col}={i}"), jvm.org.apache.hadoop.fs.Path(path)
         fs = target.getFileSystem(conf)
@@ -134,3 +171,18 @@ def export_csv_folders(df: DataFrame, folders: dict[int, str], root: str, id_col
             raise OSError(f"could not move an export to {path}")
     rest = jvm.org.apache.hadoop.fs.Path(parts)
     rest.getFileSystem(conf).delete(rest, True)
+
+
+def _rename_texts(spark, folder: str) -> None:
+    """Give the text files below a folder the ending of CSV files."""
+    # The class is looked up once, since each lookup asks the JVM several times.
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = to_path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def rename(uri: str) -> None:
+        file = unquote(uri)
+        if not fs.rename(to_path(file), to_path(file.removesuffix(".txt") + ".csv")):
+            raise OSError(f"could not rename {file}")
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(rename, spark.read.text(folder).inputFiles()))

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from hierloom.operators import quality, tree
 from hierloom.plans import corrections, incremental, pipeline, stages
-from hierloom.sinks import export_csv_folders, replace_hours, write_partitioned, write_snapshot
+from hierloom.sinks import csv_texts, export_csv_folders, replace_hours, write_partitioned, write_snapshot
 from hierloom.sources.typed_csv import read_typed_csv
 from hierloom.streaming.jobs import joined_ranges
 
@@ -159,3 +159,24 @@ def test_replaced_hours_are_computed_once(spark, tmp_path):
     assert sorted(r.notional for r in stages.read_validated(spark, zone).collect()) == [1.0, 3.0]
     replace_hours(rows.where("false"), ["2024-01-02 05:00:00"], zone)
     assert [r.notional for r in stages.read_validated(spark, zone).collect()] == [1.0]
+
+
+def test_shared_csv_texts_are_the_lines_of_single_exports(spark, tmp_path):
+    labels = ["PLAIN", "", None, " padded ", 'two, "quoted"', "back\\slash", "two\nlines", "é"]
+    rows = spark.range(0, 400, 1, 3).select(
+        "id", F.when(F.col("id") % 7 > 0, F.col("id") / 7).cast("float").alias("notional"),
+        F.timestamp_micros(F.col("id") * 1234567).alias("event_time"),
+        F.element_at(F.array(*map(F.lit, labels)), (F.col("id") % 8 + 1).cast("int")).alias("location"),
+        F.timestamp_seconds(F.floor(F.col("id") / 90) * 3600).alias("partition_time"))
+    requests = spark.createDataFrame([(1,), (2,)], "request_id int")
+    folders = {1: "exports/a", 2: "exports/b"}
+    export_csv_folders(requests.join(rows), folders, str(tmp_path / "rows"))
+    export_csv_folders(requests.join(csv_texts(rows)), folders, str(tmp_path / "texts"))
+
+    def lines(folder):
+        files = [p for p in folder.rglob("part-*")]
+        assert files and all(p.suffix == ".csv" for p in files)
+        return sorted((str(p.parent.relative_to(folder)), line) for p in files for line in p.read_text().split("\n"))
+
+    texts = lines(tmp_path / "texts")
+    assert [x for x in texts if x[1]] == [x for x in lines(tmp_path / "rows") if x[1]]
